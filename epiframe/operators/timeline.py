@@ -72,3 +72,40 @@ def timeline_entries(timeline: Column, start=None, end=None) -> Column:
                     & (F.lit(True) if start is None else e["stat_date"] >= F.lit(start))
                     & (F.lit(True) if end is None else e["stat_date"] <= F.lit(end)))
     return F.array_sort(keep)
+
+
+# ------------------------------------------------------------ unpivot
+
+HISTORY_DOC = "cases map<string,bigint>, deaths map<string,bigint>, recovered map<string,bigint>"
+
+
+def _aligned(other: Column, key: Column) -> Column:
+    """A companion map's value for ``key``: 0 when the map is null, empty or
+    lacks the key; an explicit null stays NULL."""
+    return F.when(other.isNotNull() & F.map_contains_key(other, key), F.element_at(other, key)) \
+        .otherwise(F.lit(0).cast("bigint"))
+
+
+def unpivot_history(docs: DataFrame, keys: list[str], timeline: Column) -> DataFrame:
+    """Rows of (keys, stat_date, cases, deaths, recovered) from documents whose
+    ``timeline`` struct holds three date-keyed maps.
+
+    Only the keys of ``cases`` make rows; a key missing from ``deaths`` or
+    ``recovered`` gives 0, an explicit null stays NULL. Unparseable date keys
+    are dropped. Each document explodes inside its own task; documents are
+    spread over tasks like any rows.
+    """
+    parsed = docs.select(*keys, timeline.alias("_t"))
+    exploded = parsed.select(*keys, "_t", F.explode(F.col("_t.cases")).alias("_k", "cases"))
+    return (exploded.select(
+        *keys, feed_date(F.col("_k")).alias("stat_date"), F.col("cases"),
+        _aligned(F.col("_t.deaths"), F.col("_k")).alias("deaths"),
+        _aligned(F.col("_t.recovered"), F.col("_k")).alias("recovered"))
+        .filter(F.col("stat_date").isNotNull()))
+
+
+def unpivot_doses(docs: DataFrame, keys: list[str], timeline: Column) -> DataFrame:
+    """Rows of (keys, stat_date, doses) from a date-to-doses map."""
+    return (docs.select(*keys, F.explode(timeline).alias("_k", "doses"))
+            .select(*keys, feed_date(F.col("_k")).alias("stat_date"), "doses")
+            .filter(F.col("stat_date").isNotNull()))

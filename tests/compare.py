@@ -22,9 +22,9 @@ def _norm(value):
         return value
     if isinstance(value, dict):
         return tuple(sorted((str(k), _norm(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(_norm(v) for v in value)
     if hasattr(value, "asDict"):
+        return tuple(sorted((str(k), _norm(v)) for k, v in value.asDict().items()))
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     if isinstance(value, bool):
         return value
