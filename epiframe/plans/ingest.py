@@ -41,11 +41,17 @@ def resolved_records(records: DataFrame, country: DataFrame, table: str,
                      extra=()) -> DataFrame:
     """Records of one table, typed, with ``code`` resolved and ``outcome``
     up to ``orphan`` (NULL for a record that qualifies)."""
+    rows = read_table_records(records, READERS[table], tuple(extra))
+    info = read_table_records(records, READERS["country"])
+    return resolve_table_rows(rows, info, country, table)
+
+
+def resolve_table_rows(rows: DataFrame, info_rows: DataFrame, country: DataFrame,
+                       table: str) -> DataFrame:
+    """Resolve codes of typed table rows against the stored dimension plus
+    the typed ``country_info`` rows of the same feed."""
     reader = READERS[table]
-    rows = read_table_records(records, reader, tuple(extra))
-    known = None
-    if reader.needs_known_code:
-        known = known_codes(country, read_table_records(records, READERS["country"]))
+    known = known_codes(country, info_rows) if reader.needs_known_code else None
     return resolve_codes(rows, reader, known, country)
 
 

@@ -9,9 +9,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic, AQE for runtime
-# re-planning (partition coalescing and skew splitting), and Arrow for the
-# grouped pandas forecaster.
+# re-planning (partition coalescing and skew splitting), Arrow for the
+# grouped pandas forecaster, and RocksDB for streaming state that grows with
+# the data (kept on local disk, checkpointed to the shared folder).
 ENGINE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
