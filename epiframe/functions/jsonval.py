@@ -38,7 +38,10 @@ def kind(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object. A cast to a one-field struct succeeds only for
+    objects and looks up a single key, so it does not walk the whole value
+    the way ``schema_of_variant`` would."""
+    return F.try_variant_get(v, "$", "struct<_probe: boolean>").isNotNull()
 
 
 def is_json_null(v: Column) -> Column:

@@ -37,8 +37,19 @@ SEQ = ["ts", "partition", "offset", "position"]
 
 
 def unique_messages(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset); copies of a position are identical."""
-    return messages.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset); copies of a position are identical.
+
+    The raw messages are hash-partitioned on their position into the
+    session's shuffle partition count, and deduplicated inside that one
+    exchange. Parsing then runs after it, spread over all those tasks
+    (however few input files there are), and jobs reading the topic from
+    several branches share the identical exchange.
+    """
+    spark = messages.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (messages.select("partition", "offset", "value")
+            .repartition(n, "partition", "offset")
+            .dropDuplicates(["partition", "offset"]))
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
@@ -108,12 +119,10 @@ def split_records(env: DataFrame) -> DataFrame:
 def topic_records(messages: DataFrame) -> DataFrame:
     """Every record and non-table message of a landed topic, copies once.
 
-    The topic is parsed and split once; deduplicating on (partition, offset,
-    position) afterwards means every table reader downstream shares one
-    shuffle (Spark reuses the identical exchange) instead of re-parsing.
+    Messages are deduplicated before parsing (see ``unique_messages``), so
+    each record appears once.
     """
-    return split_records(parse_envelopes(messages)).dropDuplicates(
-        ["partition", "offset", "position"])
+    return split_records(parse_envelopes(unique_messages(messages)))
 
 
 def feed_records(messages: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ from epiframe.operators.records import (COUNTRY_COUNTERS, COUNTRY_DISPLAY, COUNT
                                         CONTINENT_COUNTERS, GLOBAL_COUNTERS, GLOBAL_RATES,
                                         READERS, key_columns, known_codes, lenient,
                                         read_table_records, resolve_codes, seq_struct)
-from epiframe.session import run_folder
+from epiframe.session import materialize, run_folder
 from epiframe.tables import read_table, write_table
 
 FIRST_WRITE_TABLES = ("realtime_global_stats", "realtime_country_stats", "continent_stats")
@@ -75,9 +75,12 @@ def apply_rule(candidates: DataFrame, table: str, stored: DataFrame | None = Non
     return chosen.select(*columns)
 
 
-def ingest_table(messages: DataFrame, country: DataFrame, table: str) -> DataFrame:
-    """One stored table built from a whole topic and the given dimension."""
-    records = envelope.feed_records(messages)
+def ingest_table(messages: DataFrame, country: DataFrame, table: str,
+                 records: DataFrame | None = None) -> DataFrame:
+    """One stored table built from a whole topic and the given dimension
+    (``records``: the topic's records when already split, e.g. materialized
+    once for several tables)."""
+    records = envelope.feed_records(messages) if records is None else records
     resolved = resolved_records(records, country, table)
     return apply_rule(candidate_rows(resolved, table), table,
                       country if table == "country" else None)
@@ -91,7 +94,7 @@ def record_outcomes(messages: DataFrame, country: DataFrame) -> DataFrame:
     write of its key, found by a grouped minimum (partially aggregated before
     its shuffle) joined back, so a hot key needs no single-task sort.
     """
-    topic = envelope.topic_records(messages)
+    topic = materialize(envelope.topic_records(messages))
     records = topic.filter(F.col("message_outcome").isNull()).drop("message_outcome", "raw_message")
     parts = [topic.filter(F.col("message_outcome").isNotNull()).select(
         "partition", "offset", "position", "table_name",
@@ -309,17 +312,21 @@ def _scoped(world: DataFrame, by_country: DataFrame, measures: list[str]) -> Dat
     return world_rows.unionByName(country_rows)
 
 
-def ingest_daily_history_job(spark: SparkSession, root: str) -> DataFrame:
+def _two_tables(spark: SparkSession, root: str, world: str, by_country: str,
+                measures: list[str]) -> DataFrame:
     messages, country = _messages(spark, root), _country(spark, root)
-    return _scoped(ingest_table(messages, country, "daily_global_history"),
-                   ingest_table(messages, country, "daily_country_history"),
-                   ["cases", "deaths", "recovered"])
+    records = materialize(envelope.feed_records(messages))
+    return _scoped(ingest_table(messages, country, world, records),
+                   ingest_table(messages, country, by_country, records), measures)
+
+
+def ingest_daily_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return _two_tables(spark, root, "daily_global_history", "daily_country_history",
+                       ["cases", "deaths", "recovered"])
 
 
 def ingest_vaccines_job(spark: SparkSession, root: str) -> DataFrame:
-    messages, country = _messages(spark, root), _country(spark, root)
-    return _scoped(ingest_table(messages, country, "daily_vaccine_global"),
-                   ingest_table(messages, country, "daily_vaccine_country"), ["doses"])
+    return _two_tables(spark, root, "daily_vaccine_global", "daily_vaccine_country", ["doses"])
 
 
 def ingest_audit_job(spark: SparkSession, root: str) -> DataFrame:

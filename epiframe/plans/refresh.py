@@ -18,7 +18,7 @@ from epiframe.operators import envelope, keyed
 from epiframe.operators.envelope import SEQ
 from epiframe.operators.records import READERS
 from epiframe.plans.ingest import apply_rule, candidate_rows, resolved_records
-from epiframe.session import run_folder
+from epiframe.session import materialize, run_folder
 from epiframe.tables import read_table, table_path
 
 RELOADED = ("continent_stats", "daily_global_history", "daily_country_history",
@@ -30,7 +30,7 @@ def full_refresh(messages: DataFrame, stored: dict[str, DataFrame]) -> dict[str,
     """The eight tables after a reload. ``stored`` maps table names to their
     current rows; orphan checks use the stored dimension plus the feed's own
     country records."""
-    records = envelope.feed_records(messages)
+    records = materialize(envelope.feed_records(messages))
     country = stored["country"]
     out = {"country": apply_rule(candidate_rows(resolved_records(records, country, "country"),
                                                 "country"), "country", country)}

@@ -76,3 +76,16 @@ def run_folder(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a frame
+    over the written data.
+
+    Jobs that read one parsed topic from many branches (eight tables and the
+    rejects) use it so the topic is scanned, parsed and deduplicated once,
+    and a failure in a later stage restarts from the written data instead of
+    re-parsing the topic. The folder is the cluster's ``spark.checkpoint.dir``.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
