@@ -155,15 +155,9 @@ def _all(conds: list[Column]) -> Column:
     return out
 
 
-def read_table_records(records: DataFrame, reader: Reader, extra: tuple[Field, ...] = ()) -> DataFrame:
-    """Records of one table with typed columns and a per-record ``outcome``
-    (``bad_json``, ``missing_key``, ``bad_value`` or NULL for a candidate).
-
-    Output: partition, offset, position, ts, collected_at, table_name, rec,
-    outcome, key_text (code or continent as written), stat_date, the fields.
-    """
+def _reader_exprs(reader: Reader) -> tuple[Column, Column, Column]:
+    """(outcome, key_text, stat_date) expressions of one reader over ``rec``."""
     rec = F.col("rec")
-    recs = records.filter(F.col("table_name") == reader.table)
     missing, wrong = [], []
     key_text = F.lit(None).cast("string")
     if reader.code_path:
@@ -189,10 +183,75 @@ def read_table_records(records: DataFrame, reader: Reader, extra: tuple[Field, .
     outcome = (F.when(~jv.is_object(rec), "bad_json")
                .when(any_missing, "missing_key")
                .when(any_wrong | ~_all(checks), "bad_value"))
-    return recs.select(
+    return outcome, key_text, stat_date
+
+
+_EXPR_CACHE: dict = {}
+
+
+def _cached(key, build):
+    """Column expressions are unresolved, so one built set serves every
+    DataFrame (every micro-batch) of the same Spark context."""
+    from pyspark import SparkContext
+    full_key = (id(SparkContext._active_spark_context), key)
+    if full_key not in _EXPR_CACHE:
+        _EXPR_CACHE[full_key] = build()
+    return _EXPR_CACHE[full_key]
+
+
+def read_table_records(records: DataFrame, reader: Reader, extra: tuple[Field, ...] = ()) -> DataFrame:
+    """Records of one table with typed columns and a per-record ``outcome``
+    (``bad_json``, ``missing_key``, ``bad_value`` or NULL for a candidate).
+
+    Output: partition, offset, position, ts, collected_at, table_name, rec,
+    outcome, key_text (code or continent as written), stat_date, the fields.
+    """
+    outcome, key_text, stat_date = _cached(("reader", reader), lambda: _reader_exprs(reader))
+    fields = _cached(("fields", reader.fields + tuple(extra)),
+                     lambda: lenient(F.col("rec"), reader.fields + tuple(extra)))
+    return records.filter(F.col("table_name") == reader.table).select(
         "partition", "offset", "position", "ts", "collected_at", "table_name", "rec",
         outcome.alias("outcome"), key_text.alias("key_text"), stat_date.alias("stat_date"),
-        *lenient(rec, reader.fields + tuple(extra)))
+        *fields)
+
+
+def _all_tables_exprs() -> list[Column]:
+    table = F.col("table_name")
+    outcome = key = date = None
+    for reader in READERS.values():
+        o, k, d = _reader_exprs(reader)
+        cond = table == reader.table
+        outcome = F.when(cond, o) if outcome is None else outcome.when(cond, o)
+        key = F.when(cond, k) if key is None else key.when(cond, k)
+        date = F.when(cond, d) if date is None else date.when(cond, d)
+    specs: dict[str, dict[Field, list[str]]] = {}
+    for reader in READERS.values():
+        for f in reader.fields:
+            specs.setdefault(f.column, {}).setdefault(f, []).append(reader.table)
+    columns = []
+    for name, by_field in specs.items():
+        expr = None
+        for f, tables in by_field.items():
+            value = jv.typed(jv.get(F.col("rec"), f.path), f.kind, f.spark_type)
+            cond = table.isin(tables)
+            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+        columns.append(expr.alias(name))
+    outcome = F.coalesce(F.col("message_outcome"), outcome)
+    raw = F.when(F.col("message_outcome").isNotNull(), F.col("raw_message")) \
+        .when(outcome.isNotNull(), F.to_json(F.col("rec")))
+    return [outcome.alias("outcome"), key.alias("key_text"), date.alias("stat_date"),
+            *columns, raw.alias("raw")]
+
+
+def read_all_records(records: DataFrame) -> DataFrame:
+    """Every record of every table in one projection (``topic_records``
+    output): typed columns of its own table (others NULL), the per-record
+    outcome, and the raw JSON of rejects. Messages of other types are left out."""
+    exprs = _cached(("all",), _all_tables_exprs)
+    return (records.filter(F.col("message_outcome").isNull()
+                           | (F.col("message_outcome") == "bad_json"))
+            .select("partition", "offset", "position", "ts", "collected_at", "table_name",
+                    *exprs))
 
 
 def known_codes(country: DataFrame, info_rows: DataFrame) -> DataFrame:

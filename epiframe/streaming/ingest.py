@@ -1,14 +1,11 @@
 """Streaming ingestion of the message topic into the eight stored tables.
 
 Each micro-batch (``foreachBatch``) parses its messages once, reads every
-table's records into typed rows and writes
-
-* the rows that pass the per-record checks to ``candidates/<table>/batch_id=N``,
-* the per-record rejects (bad JSON, missing key, bad value) to
-  ``rejects/batch_id=N``,
-
-each folder overwritten as a whole, so a retried batch replaces its own
-output and replaying a batch changes nothing. The write rules (first write,
+table's records into typed rows and writes them in one write to
+``records/batch_id=N/table_name=T``: the rows that pass the per-record checks
+and the per-record rejects (bad JSON, missing key, bad value) with their
+reason. The batch folder is overwritten as a whole, so a retried batch
+replaces its own output and replaying a batch changes nothing. The write rules (first write,
 last write, upsert), the orphan check against the dimension and the
 cross-batch ``duplicate`` outcome are applied when the tables are read
 (``stored_tables``), over all batches at once. Because ``seq`` orders records
@@ -27,35 +24,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epiframe import schemas
 from epiframe.operators import envelope
-from epiframe.operators.records import READERS, read_table_records
+from epiframe.operators.records import read_all_records
 from epiframe.plans.ingest import apply_rule, candidate_rows, resolve_table_rows
 
-PER_RECORD_REJECTS = ("bad_json", "missing_key", "bad_value")
-
-
-def _candidates_path(store: str, table: str) -> str:
-    return f"{store}/candidates/{table}"
+def _records_path(store: str) -> str:
+    return f"{store}/records"
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
-    """Apply one micro-batch: write candidates per table and rejects."""
+    """Apply one micro-batch: one write of its typed records, by table.
+
+    The batch is parsed once (persisted) and written to its own
+    ``batch_id=N`` folder, replaced as a whole if the batch is retried. Rows
+    are clustered by table first, so each table gets few files per batch (a
+    batch is bounded by the source's per-trigger cap).
+    """
     records = envelope.topic_records(batch).persist()
     try:
-        table_records = records.filter(F.col("message_outcome").isNull())
-        rejects = [records.filter(F.col("message_outcome") == "bad_json").select(
-            "partition", "offset", "position", "table_name",
-            F.col("message_outcome").alias("reason"), F.col("raw_message").alias("raw"))]
-        for table in schemas.STORED_TABLES:
-            rows = read_table_records(table_records, READERS[table])
-            (rows.filter(F.col("outcome").isNull()).drop("rec")
-             .write.mode("overwrite").parquet(f"{_candidates_path(store, table)}/batch_id={batch_id}"))
-            rejects.append(rows.filter(F.col("outcome").isin(list(PER_RECORD_REJECTS))).select(
-                "partition", "offset", "position", "table_name",
-                F.col("outcome").alias("reason"), F.to_json(F.col("rec")).alias("raw")))
-        out = rejects[0]
-        for part in rejects[1:]:
-            out = out.unionByName(part)
-        out.write.mode("overwrite").parquet(f"{store}/rejects/batch_id={batch_id}")
+        (read_all_records(records).repartition("table_name")
+         .write.mode("overwrite").partitionBy("table_name")
+         .parquet(f"{_records_path(store)}/batch_id={batch_id}"))
     finally:
         records.unpersist()
 
@@ -73,17 +61,26 @@ def start_ingest(stream: DataFrame, store: str, checkpoint: str,
     return writer.start()
 
 
-def read_candidates(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """Candidate rows of one table over all batches, a record once even if
-    delivered in two batches."""
-    path = _candidates_path(store, table)
+def read_candidates(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+    """Candidate rows of one table over all batches (only its folders are
+    read), a record once even if delivered in two batches."""
     try:
-        rows = spark.read.parquet(path)
+        rows = spark.read.parquet(_records_path(store))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         return None
-    return rows.drop("batch_id").dropDuplicates(["partition", "offset", "position"])
+    return (rows.filter((F.col("table_name") == table) & F.col("outcome").isNull())
+            .drop("batch_id", "raw").dropDuplicates(["partition", "offset", "position"]))
+
+
+def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
+    """Per-record rejects kept by the stream (bad JSON, missing key, bad value)."""
+    rows = spark.read.parquet(_records_path(store))
+    return (rows.filter(F.col("outcome").isNotNull())
+            .select("partition", "offset", "position", "table_name",
+                    F.col("outcome").alias("reason"), "raw")
+            .dropDuplicates(["partition", "offset", "position", "table_name"]))
 
 
 def stored_tables(spark: SparkSession, store: str, country: DataFrame) -> dict[str, DataFrame]:
