@@ -364,17 +364,14 @@ def dim_upsert_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_append_job(spark: SparkSession, root: str) -> DataFrame:
-    """Append accepted feed snapshots to a copy of the stored (distinct) log
-    without rewriting the stored rows, then read the whole table back."""
+    """Append accepted feed snapshots to the stored (distinct) log: only the
+    accepted rows are written, as a new folder next to the stored data, and
+    the table is read back as stored rows plus that folder."""
     stored = read_table(spark, root, "realtime_country_stats").distinct()
-    folder = run_folder(spark, "snapshots")
-    write_table(stored, folder, "realtime_country_stats")
-    base = spark.read.schema(schemas.REALTIME_COUNTRY_STATS).parquet(
-        f"{folder}/realtime_country_stats.parquet")
-    accepted = snapshot_append(base, _messages(spark, root), _country(spark, root))
-    accepted.write.mode("append").parquet(f"{folder}/realtime_country_stats.parquet")
-    return spark.read.schema(schemas.REALTIME_COUNTRY_STATS).parquet(
-        f"{folder}/realtime_country_stats.parquet")
+    accepted = snapshot_append(stored, _messages(spark, root), _country(spark, root))
+    path = write_table(accepted, run_folder(spark, "snapshot-append"), "realtime_country_stats")
+    appended = spark.read.schema(schemas.REALTIME_COUNTRY_STATS).parquet(path)
+    return stored.unionByName(appended)
 
 
 def daily_replace_job(spark: SparkSession, root: str) -> DataFrame:

@@ -43,9 +43,10 @@ def build_session(master: str | None = None, app_name: str = "epiframe",
 
 
 def apply_engine_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
+    """Apply the runtime SQL settings to an existing session (only those
+    that differ, so repeated calls are cheap)."""
     for key, value in ENGINE_CONF.items():
-        if key.startswith("spark.sql."):
+        if key.startswith("spark.sql.") and spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
 

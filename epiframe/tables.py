@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe import schemas
+from epiframe.session import apply_engine_conf
 
 
 def table_path(root: str, name: str) -> str:
@@ -12,7 +13,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a stored table; known tables are read with their declared column order."""
+    """Read a stored table; known tables are read with their declared column order.
+
+    Every job starts by reading its tables, so this is also where a session
+    handed in from outside gets the settings the jobs rely on (UTC, AQE).
+    """
+    apply_engine_conf(spark)
     df = spark.read.parquet(table_path(root, name))
     declared = schemas.TABLES.get(name)
     if declared is not None:
