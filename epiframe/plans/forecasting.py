@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators.forecast import arima_forecast, clamp_days, linear_forecast, training_set
+from epiframe.operators.forecast import (MEASURES, arima_forecast, clamp_days, linear_forecast,
+                                         training_set)
 from epiframe.tables import read_table
 
 FORECAST_AS_OF = dt.date(2023, 3, 9)
@@ -38,6 +39,50 @@ def history_and_forecast(history: DataFrame, keys: list[str], as_of: dt.date, da
     return past.unionByName(ahead)
 
 
+def forecast_backtest(history: DataFrame, keys: list[str], as_of: dt.date, holdout: int = 7,
+                      methods: tuple[str, ...] = METHODS) -> DataFrame:
+    """Held-out accuracy of each forecast method for every series.
+
+    Each series is trained as of ``as_of - holdout`` days and forecast
+    ``holdout`` days ahead; the forecasts are joined by date to the rows that
+    were held out (``as_of - holdout < stat_date <= as_of``, NULL recovered
+    read as 0). Per (keys, measure, method): ``n`` matched days, mean
+    absolute error, mean absolute percentage error (days with a zero actual
+    skipped) and the share of actuals inside the forecast band.
+    """
+    cutoff = as_of - dt.timedelta(days=int(holdout))
+    training = training_set(history, keys, cutoff).persist()
+    actual_rows = history.filter((F.col("stat_date") > F.lit(cutoff))
+                                 & (F.col("stat_date") <= F.lit(as_of))).select(
+        *keys, "stat_date", F.col("cases").cast("bigint").alias("cases"),
+        F.col("deaths").cast("bigint").alias("deaths"),
+        F.coalesce(F.col("recovered"), F.lit(0)).cast("bigint").alias("recovered"))
+    actual = actual_rows.unpivot([*keys, "stat_date"], MEASURES, "measure", "actual")
+    parts = []
+    for method in methods:
+        predicted = _forecast(training, keys, int(holdout), method).select(
+            *keys, "measure", "stat_date", "value", "lower", "upper")
+        parts.append(predicted.withColumn("method", F.lit(method)))
+    forecasts = parts[0]
+    for part in parts[1:]:
+        forecasts = forecasts.unionByName(part)
+    joined = forecasts.join(actual, [*keys, "measure", "stat_date"]).filter(
+        F.col("actual").isNotNull())
+    error = F.abs(F.col("value") - F.col("actual"))
+    inside = (F.col("actual") >= F.col("lower")) & (F.col("actual") <= F.col("upper"))
+    return joined.groupBy(*keys, "measure", "method").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(error).alias("mae"),
+        (F.avg(F.try_divide(error, F.nullif(F.col("actual"), F.lit(0)))) * 100).alias("mape"),
+        F.avg(inside.cast("double")).alias("coverage"))
+
+
+def forecast_backtest_job(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
+                          holdout: int = 7) -> DataFrame:
+    return forecast_backtest(read_table(spark, root, "daily_country_history"), ["country_code"],
+                             as_of, holdout)
+
+
 def forecast_training_set_job(spark: SparkSession, root: str,
                               as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
     return training_set(read_table(spark, root, "daily_country_history"), ["country_code"], as_of)

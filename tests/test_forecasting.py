@@ -91,3 +91,25 @@ def test_arima_bounds_are_ordered(spark):
     out = P.forecast_arima_job(spark, data_dir("sf0.01")).collect()
     assert out
     assert all(0 <= r.lower <= r.value <= r.upper for r in out)
+
+
+def test_backtest_scores_a_perfect_line_as_exact(spark):
+    hist = _history(spark, [100 + 10 * i for i in range(40)])
+    out = P.forecast_backtest(hist, ["country_code"], dt.date(2023, 3, 9), holdout=7,
+                              methods=("linear",))
+    row = out.filter("measure = 'cases'").collect()[0]
+    assert (row.n, row.mae, row.mape, row.coverage) == (7, 0.0, 0.0, 1.0)
+
+
+def test_backtest_matches_a_brute_force_linear_fit(spark):
+    values = [5, 9, 14, 13, 20, 26, 25, 31, 40, 38, 45, 50, 49, 60, 66, 70, 71, 80]
+    hist = _history(spark, values)
+    out = P.forecast_backtest(hist, ["country_code"], dt.date(2023, 3, 9), holdout=5,
+                              methods=("linear",)).filter("measure = 'cases'").collect()[0]
+    train, held = values[:-5], values[-5:]
+    n = min(30, len(train))
+    x = np.arange(n, dtype=float)
+    b, a = np.polyfit(x, np.array(train[-n:], dtype=float), 1)
+    preds = [max(0.0, float(np.round(a + b * (n + s - 1)))) for s in range(1, 6)]
+    mae = float(np.mean([abs(p - y) for p, y in zip(preds, held)]))
+    assert out.n == 5 and abs(out.mae - mae) < 1e-9
