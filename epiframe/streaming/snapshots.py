@@ -12,7 +12,9 @@ kept per key instead:
   checkpointed to the shared folder) rather than in executor memory; only
   keys are stored.
 * ``province_daily_totals``: one running sum per date, bounded by the number
-  of days; each batch writes only the dates it changed.
+  of days; each batch folds the dates it changed into a new version.
+
+Readers open only the newest version folder, found by listing folder names.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe import schemas
-from epiframe.operators.latest import latest_per_key
 
 SNAPSHOT_KEY = ["collected_at", "country_code"]
 COUNTS = ["confirmed_count", "suspected_count", "cured_count", "dead_count"]
@@ -63,12 +64,33 @@ def start_newest_per_country(stream: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
+def latest_version(spark: SparkSession, out: str, below: int | None = None) -> str | None:
+    """Path of the completed ``batch_id=N`` folder with the greatest N under
+    ``out`` (N < ``below`` when given). A folder counts once its write has
+    committed (``_SUCCESS`` present).
+
+    Only folder names are listed (file-system metadata), so finding the
+    current version does not read the older ones.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(out)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    best = None
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            if done and (below is None or n < below) and (best is None or n > best):
+                best = n
+    return None if best is None else f"{out.rstrip('/')}/batch_id={best}"
+
+
 def read_newest_per_country(spark: SparkSession, out: str) -> DataFrame:
     """The newest committed version (the complete result of the last batch)."""
-    versions = spark.read.parquet(out)
-    newest = versions.agg(F.max("batch_id").alias("_b"))
-    columns = [f.name for f in schemas.REALTIME_COUNTRY_STATS.fields]
-    return versions.join(F.broadcast(newest), F.col("batch_id") == F.col("_b")).select(*columns)
+    return spark.read.schema(schemas.REALTIME_COUNTRY_STATS).parquet(latest_version(spark, out))
 
 
 # ------------------------------------------------------- snapshot dedup
@@ -96,19 +118,31 @@ def province_daily_totals(stream: DataFrame) -> DataFrame:
         *[F.sum(c).alias(t) for c, t in zip(COUNTS, TOTALS)])
 
 
+TOTALS_SCHEMA = "stat_date date, confirmed bigint, suspected bigint, cured bigint, dead bigint"
+
+
 def start_province_daily_totals(stream: DataFrame, out: str, checkpoint: str,
                                 available_now: bool = True, interval: str = "10 seconds"
                                 ) -> StreamingQuery:
-    """Each batch writes the dates it updated to its own folder."""
+    """Each batch folds the totals it updated into the previous version and
+    writes the result as version ``batch_id=N``; a version holds one row per
+    date, so its size is bounded by the number of days. A retried batch
+    rewrites its own version from the same previous one."""
     def write_updates(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        spark = df.sparkSession
+        updates = df.select(*[F.col(c).cast(t) for c, t in
+                              zip(["stat_date", *TOTALS], ["date"] + ["bigint"] * 4)])
+        previous = latest_version(spark, out, below=batch_id)
+        if previous is not None:
+            kept = spark.read.schema(TOTALS_SCHEMA).parquet(previous).join(
+                updates.select("stat_date"), "stat_date", "left_anti")
+            updates = kept.unionByName(updates)
+        updates.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     writer = (province_daily_totals(stream).writeStream.outputMode("update")
               .foreachBatch(write_updates).option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
 
 
 def read_province_daily_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Per date the total written by the latest batch that updated it."""
-    updates = spark.read.parquet(out)
-    newest = latest_per_key(updates, ["stat_date"], [F.col("batch_id").desc()])
-    return newest.select("stat_date", *[F.col(t).cast("bigint").alias(t) for t in TOTALS])
+    """The totals as of the last committed batch."""
+    return spark.read.schema(TOTALS_SCHEMA).parquet(latest_version(spark, out))
