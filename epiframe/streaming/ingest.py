@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe import schemas
-from epiframe.operators import envelope
-from epiframe.operators.records import read_all_records
+from epiframe.operators import envelope, keyed
+from epiframe.operators.records import READERS, read_all_records
 from epiframe.plans.ingest import apply_rule, candidate_rows, resolve_table_rows
+from epiframe.tables import versions
 
 def _records_path(store: str) -> str:
     return f"{store}/records"
@@ -61,22 +62,81 @@ def start_ingest(stream: DataFrame, store: str, checkpoint: str,
     return writer.start()
 
 
+def _committed_records(spark: SparkSession, store: str) -> tuple[DataFrame | None, int | None]:
+    """Typed records of the committed state: the newest compacted base plus
+    every committed batch after it (a batch still being written is skipped).
+    Returns the frame and the last batch id it covers."""
+    base_versions = versions(spark, f"{store}/compacted", "upto=")
+    base_upto = base_versions[-1] if base_versions else None
+    batches = [n for n in versions(spark, _records_path(store))
+               if base_upto is None or n > base_upto]
+    parts = []
+    if base_upto is not None:
+        parts.append(spark.read.parquet(f"{store}/compacted/upto={base_upto}"))
+    if batches:
+        root = _records_path(store)
+        parts.append(spark.read.option("basePath", root)
+                     .parquet(*[f"{root}/batch_id={n}" for n in batches]).drop("batch_id"))
+    if not parts:
+        return None, None
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    last = batches[-1] if batches else base_upto
+    return out, last
+
+
 def read_candidates(spark: SparkSession, store: str, table: str) -> DataFrame | None:
-    """Candidate rows of one table over all batches (only its folders are
-    read), a record once even if delivered in two batches."""
-    try:
-        rows = spark.read.parquet(_records_path(store))
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    """Candidate rows of one table in the committed state, a record once even
+    if delivered in two batches."""
+    rows, _ = _committed_records(spark, store)
+    if rows is None:
         return None
     return (rows.filter((F.col("table_name") == table) & F.col("outcome").isNull())
-            .drop("batch_id", "raw").dropDuplicates(["partition", "offset", "position"]))
+            .drop("raw").dropDuplicates(["partition", "offset", "position"]))
+
+
+def _raw_keys(table: str) -> list[str]:
+    reader = READERS[table]
+    keys = ["collected_at"] if "collected_at" in reader.keys else []
+    keys += ["stat_date"] if reader.dated else []
+    keys += ["key_text"] if reader.code_path else []
+    return keys
+
+
+def compact_store(spark: SparkSession, store: str) -> str | None:
+    """Fold the committed state into a new compacted base and return its path.
+
+    Per table and raw key (time or date, code as written) only the record
+    the table's rule could still choose is kept: the first write for snapshot
+    tables, the last for the others. Seq columns stay, and records whose code
+    is not yet known stay too, so a later batch with an earlier seq, or a
+    later dimension row, is still decided exactly as over the whole topic.
+    Rejects are carried over unchanged. The base is written to a new
+    ``compacted/upto=N`` folder; nothing is overwritten or removed, and
+    readers switch to it once its write has committed.
+    """
+    rows, last = _committed_records(spark, store)
+    if rows is None:
+        return None
+    rows = rows.dropDuplicates(["partition", "offset", "position", "table_name"])
+    parts = [rows.filter(F.col("outcome").isNotNull())]
+    for table in schemas.STORED_TABLES:
+        reader = READERS[table]
+        candidates = rows.filter((F.col("table_name") == table) & F.col("outcome").isNull())
+        pick = keyed.first_write if reader.rule == "first" else keyed.last_write
+        parts.append(pick(candidates, _raw_keys(table)))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    path = f"{store}/compacted/upto={last}"
+    out.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return path
 
 
 def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Per-record rejects kept by the stream (bad JSON, missing key, bad value)."""
-    rows = spark.read.parquet(_records_path(store))
+    rows, _ = _committed_records(spark, store)
     return (rows.filter(F.col("outcome").isNotNull())
             .select("partition", "offset", "position", "table_name",
                     F.col("outcome").alias("reason"), "raw")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe import schemas
+from epiframe.tables import latest_version
 
 SNAPSHOT_KEY = ["collected_at", "country_code"]
 COUNTS = ["confirmed_count", "suspected_count", "cured_count", "dead_count"]
@@ -64,30 +65,6 @@ def start_newest_per_country(stream: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, available_now, interval).start()
 
 
-def latest_version(spark: SparkSession, out: str, below: int | None = None) -> str | None:
-    """Path of the completed ``batch_id=N`` folder with the greatest N under
-    ``out`` (N < ``below`` when given). A folder counts once its write has
-    committed (``_SUCCESS`` present).
-
-    Only folder names are listed (file-system metadata), so finding the
-    current version does not read the older ones.
-    """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    best = None
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            n = int(name.split("=", 1)[1])
-            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-            if done and (below is None or n < below) and (best is None or n > best):
-                best = n
-    return None if best is None else f"{out.rstrip('/')}/batch_id={best}"
-
-
 def read_newest_per_country(spark: SparkSession, out: str) -> DataFrame:
     """The newest committed version (the complete result of the last batch)."""
     return spark.read.schema(schemas.REALTIME_COUNTRY_STATS).parquet(latest_version(spark, out))
