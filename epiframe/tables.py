@@ -31,6 +31,34 @@ def read_typed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
 
 
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                    num_partitions: int | None = None) -> DataFrame:
+    """A stored table from a relational database, cast to its declared schema.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries run by separate tasks, so a large table
+    is not pulled through one connection.
+    """
+    props = dict(properties or {})
+    if partition_column:
+        df = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower_bound,
+                             upperBound=upper_bound, numPartitions=num_partitions,
+                             properties=props)
+    else:
+        df = spark.read.jdbc(url, name, properties=props)
+    declared = schemas.TABLES[name]
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def write_jdbc_table(df: DataFrame, url: str, name: str, mode: str = "append",
+                     properties: dict | None = None, batch_size: int = 10_000) -> None:
+    """Write rows to a database table in batched inserts, one connection per
+    task (never row by row through the Spark driver)."""
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.jdbc(url, name, mode=mode, properties=props)
+
+
 def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> str:
     """Write a table to its own folder and return the path."""
