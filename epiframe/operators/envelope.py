@@ -39,17 +39,12 @@ SEQ = ["ts", "partition", "offset", "position"]
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset); copies of a position are identical.
 
-    The raw messages are hash-partitioned on their position into the
-    session's shuffle partition count, and deduplicated inside that one
-    exchange. Parsing then runs after it, spread over all those tasks
-    (however few input files there are), and jobs reading the topic from
-    several branches share the identical exchange.
+    The dedup is partially applied in every map task before its shuffle, so
+    a message delivered many times (even a third of the topic) reaches the
+    reducer as at most one row per map task. Parsing runs after the exchange,
+    on partitions AQE sizes from the shuffled bytes.
     """
-    spark = messages.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (messages.select("partition", "offset", "value")
-            .repartition(n, "partition", "offset")
-            .dropDuplicates(["partition", "offset"]))
+    return messages.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
