@@ -7,10 +7,9 @@ kept per key instead:
 * ``newest_per_country``: one row per country (``max_by`` on collection time),
   so the state is bounded by the number of countries; each batch writes the
   complete, small result as a new version.
-* ``dedup_snapshots``: the set of seen (collected_at, country_code) keys. It
-  grows with the log, so it lives in the RocksDB state store (on local disk,
-  checkpointed to the shared folder) rather than in executor memory; only
-  keys are stored.
+* ``dedup_snapshots``: no state store at all. Each micro-batch is
+  deduplicated on its own and anti-joined with the keys already written for
+  the collection dates it touches, so nothing grows in memory with the log.
 * ``province_daily_totals``: one running sum per date, bounded by the number
   of days; each batch folds the dates it changed into a new version.
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epiframe import schemas
-from epiframe.tables import latest_version
+from epiframe.tables import latest_version, versions
 
 SNAPSHOT_KEY = ["collected_at", "country_code"]
 COUNTS = ["confirmed_count", "suspected_count", "cured_count", "dead_count"]
@@ -72,21 +71,58 @@ def read_newest_per_country(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------- snapshot dedup
 
-def dedup_snapshots(stream: DataFrame) -> DataFrame:
-    """Each (collected_at, country_code) once, at its first arrival."""
-    return stream.dropDuplicates(SNAPSHOT_KEY)
+def first_arrivals(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Keys of ``batch`` not yet stored, one row each. The batch is
+    deduplicated first (partially aggregated before its shuffle, so many
+    copies of one key cost one row per map task), then anti-joined with the
+    stored keys."""
+    new = batch.dropDuplicates(SNAPSHOT_KEY)
+    if stored is None:
+        return new
+    return new.join(stored.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
 
 
 def start_dedup_snapshots(stream: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True, interval: str = "10 seconds"
                           ) -> StreamingQuery:
-    """Append first arrivals to a Parquet table; the file sink's commit log
-    and the checkpointed key state make a restart emit no key twice."""
-    writer = (dedup_snapshots(stream).writeStream.format("parquet").outputMode("append")
-              .option("path", out).option("checkpointLocation", checkpoint))
+    """Append each key's first arrival to ``out/batch_id=N/collected_date=D``.
+
+    Each micro-batch checks its keys only against the collection dates it
+    touches (partition pruning), so no unbounded key state is kept and a late
+    row is checked against its own day however old. A retried batch rewrites
+    its own folder and compares only with earlier batches, so a restart from
+    the checkpoint emits no key twice.
+    """
+    columns = [f.name for f in schemas.REALTIME_COUNTRY_STATS.fields]
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*columns).withColumn("collected_date",
+                                                 F.to_date(F.col("collected_at")))
+        earlier = [n for n in versions(spark, out) if n < batch_id]
+        stored = None
+        if earlier:
+            # the distinct dates of one micro-batch: bounded by the days it spans
+            dates = [r[0] for r in rows.select("collected_date").distinct().collect()]
+            stored = (spark.read.parquet(out)
+                      .filter((F.col("batch_id") < batch_id) & F.col("collected_date").isin(dates)))
+        (first_arrivals(rows, stored).write.mode("overwrite").partitionBy("collected_date")
+         .parquet(f"{out}/batch_id={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 
+def read_dedup_snapshots(spark: SparkSession, out: str) -> DataFrame:
+    """The deduplicated log: every committed batch's first arrivals."""
+    columns = [f.name for f in schemas.REALTIME_COUNTRY_STATS.fields]
+    committed = versions(spark, out)
+    if not committed:
+        return spark.createDataFrame([], schemas.REALTIME_COUNTRY_STATS)
+    return (spark.read.option("basePath", out)
+            .parquet(*[f"{out}/batch_id={n}" for n in committed]).select(*columns))
+
+
 # ------------------------------------------------------- daily totals
 
 def province_daily_totals(stream: DataFrame) -> DataFrame:
