@@ -36,6 +36,24 @@ OBJECT_PAYLOAD_TYPE = "realtime_global_stats"
 SEQ = ["ts", "partition", "offset", "position"]
 
 
+TYPE_OF_TABLE = {table: message_type for message_type, table in TABLE_OF_TYPE.items()}
+
+
+def messages_of_types(messages: DataFrame, types: list[str]) -> DataFrame:
+    """Messages that may be of one of ``types``: a cheap text test applied in
+    the scan, before the dedup shuffle and the JSON parse.
+
+    It keeps a superset: a JSON string can spell a letter or an underscore
+    only literally or as a ``\\u`` escape, so a message whose type is one of
+    ``types`` contains that name as text or contains a ``\\u`` escape. The
+    exact type test still runs after parsing.
+    """
+    keep = F.col("value").contains("\\u")
+    for message_type in types:
+        keep = keep | F.col("value").contains(message_type)
+    return messages.filter(keep)
+
+
 def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset); copies of a position are identical.
 

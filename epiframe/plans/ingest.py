@@ -80,7 +80,9 @@ def ingest_table(messages: DataFrame, country: DataFrame, table: str,
     """One stored table built from a whole topic and the given dimension
     (``records``: the topic's records when already split, e.g. materialized
     once for several tables)."""
-    records = envelope.feed_records(messages) if records is None else records
+    if records is None:
+        types = [envelope.TYPE_OF_TABLE[table], envelope.TYPE_OF_TABLE["country"]]
+        records = envelope.feed_records(envelope.messages_of_types(messages, types))
     resolved = resolved_records(records, country, table)
     return apply_rule(candidate_rows(resolved, table), table,
                       country if table == "country" else None)
@@ -135,7 +137,8 @@ def ingest_rejects(messages: DataFrame, country: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ flatteners
 
 def _object_records(messages: DataFrame, table: str) -> DataFrame:
-    records = envelope.feed_records(messages)
+    wanted = envelope.messages_of_types(messages, [envelope.TYPE_OF_TABLE[table]])
+    records = envelope.feed_records(wanted)
     return records.filter((F.col("table_name") == table) & jv.is_object(F.col("rec")))
 
 
@@ -190,8 +193,14 @@ def dim_upsert(country: DataFrame, messages: DataFrame) -> DataFrame:
     return keyed.upsert(country.select(*columns), updates, ["country_code"])
 
 
+def _country_and(messages: DataFrame, table: str) -> DataFrame:
+    """Records of ``table`` and of the country feed (for the known codes)."""
+    types = [envelope.TYPE_OF_TABLE[table], envelope.TYPE_OF_TABLE["country"]]
+    return envelope.feed_records(envelope.messages_of_types(messages, types))
+
+
 def new_country_snapshots(messages: DataFrame, country: DataFrame) -> DataFrame:
-    records = envelope.feed_records(messages)
+    records = _country_and(messages, "realtime_country_stats")
     resolved = resolved_records(records, country, "realtime_country_stats")
     return candidate_rows(resolved, "realtime_country_stats")
 
@@ -205,7 +214,7 @@ def snapshot_append(stored: DataFrame, messages: DataFrame, country: DataFrame)
 
 
 def new_country_history(messages: DataFrame, country: DataFrame) -> DataFrame:
-    records = envelope.feed_records(messages)
+    records = _country_and(messages, "daily_country_history")
     resolved = resolved_records(records, country, "daily_country_history")
     return candidate_rows(resolved, "daily_country_history")
 
@@ -315,7 +324,8 @@ def _scoped(world: DataFrame, by_country: DataFrame, measures: list[str]) -> Dat
 def _two_tables(spark: SparkSession, root: str, world: str, by_country: str,
                 measures: list[str]) -> DataFrame:
     messages, country = _messages(spark, root), _country(spark, root)
-    records = materialize(envelope.feed_records(messages))
+    types = [envelope.TYPE_OF_TABLE[t] for t in (world, by_country, "country")]
+    records = materialize(envelope.feed_records(envelope.messages_of_types(messages, types)))
     return _scoped(ingest_table(messages, country, world, records),
                    ingest_table(messages, country, by_country, records), measures)
 

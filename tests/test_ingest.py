@@ -144,3 +144,13 @@ def test_vaccine_names_resolve_to_codes(spark):
     rows = I.ingest_table(topic, _country(spark, ["AA"]), "daily_vaccine_country").collect()
     assert sorted((r.stat_date.day, r.country_code, r.doses) for r in rows) == [
         (1, "AA", 5), (2, "AA", None)]
+
+
+def test_prefilter_keeps_a_type_written_with_escapes(spark):
+    # the type name below is spelled with a JSON unicode escape on purpose
+    value = ('{"type": "realtime\\u005fcountry_stats", "timestamp": 100, '
+             '"data": [{"countryInfo": {"iso2": "AA"}, "cases": 4}]}')
+    topic = _topic(spark, [(0, 1, value)])
+    rows = I.ingest_table(topic, _country(spark, ["AA"]), "realtime_country_stats").collect()
+    assert [(r.country_code, r.cases) for r in rows] == [("AA", 4)]
+    assert I.country_snapshot_flatten(topic).count() == 1
