@@ -71,8 +71,3 @@ def typed(v: Column, expected: str, spark_type: str) -> Column:
 def type_ok(v: Column, expected: str, spark_type: str) -> Column:
     """Absent, JSON null, or of the expected JSON type."""
     return v.isNull() | is_json_null(v) | _is_kind(v, expected, spark_type)
-
-
-def present_text(v: Column) -> Column:
-    """True when the field is a non-empty JSON string."""
-    return _is_kind(v, STRING, "string") & (F.variant_get(v, "$", "string") != "")

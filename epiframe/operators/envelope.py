@@ -151,13 +151,6 @@ def route_by_type(messages: DataFrame) -> DataFrame:
         F.to_json(F.col("rec")).alias("record"))
 
 
-def typed_records(messages: DataFrame, message_type: str) -> DataFrame:
-    """Object records of one message type, with their seq columns."""
-    table = TABLE_OF_TYPE[message_type]
-    return feed_records(messages).filter(
-        (F.col("table_name") == table) & jv.is_object(F.col("rec")))
-
-
 def encode(rows: DataFrame, message_type: str, time_col: str = "collected_at",
            key_cols: tuple[str, ...] = ()) -> DataFrame:
     """One envelope per collection time: timestamp (epoch seconds), type,
