@@ -208,7 +208,9 @@ def new_country_snapshots(messages: DataFrame, country: DataFrame) -> DataFrame:
 def snapshot_append(stored: DataFrame, messages: DataFrame, country: DataFrame) -> DataFrame:
     """Accepted new snapshot rows (first new row per key, key not yet stored)."""
     columns = [f.name for f in schemas.REALTIME_COUNTRY_STATS.fields]
-    new_rows = new_country_snapshots(messages, country).select(*columns, *SEQ)
+    # the new rows feed both the accepted set and the instants that cut the
+    # stored side, so they are written once rather than parsed twice
+    new_rows = materialize(new_country_snapshots(messages, country).select(*columns, *SEQ))
     return keyed.accepted_appends(stored.select(*columns), new_rows,
                                   ["collected_at", "country_code"], time_key="collected_at")
 
