@@ -9,7 +9,7 @@ kept per key instead:
   complete, small result as a new version.
 * ``dedup_snapshots``: no state store at all. Each micro-batch is
   deduplicated on its own and anti-joined with the keys already written for
-  the collection dates it touches, so nothing grows in memory with the log.
+  the collection months it touches, so nothing grows in memory with the log.
 * ``province_daily_totals``: one running sum per date, bounded by the number
   of days; each batch folds the dates it changed into a new version.
 
@@ -85,28 +85,31 @@ def first_arrivals(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
 def start_dedup_snapshots(stream: DataFrame, out: str, checkpoint: str,
                           available_now: bool = True, interval: str = "10 seconds"
                           ) -> StreamingQuery:
-    """Append each key's first arrival to ``out/batch_id=N/collected_date=D``.
+    """Append each key's first arrival to ``out/batch_id=N/collected_month=M``.
 
-    Each micro-batch checks its keys only against the collection dates it
+    Each micro-batch checks its keys only against the collection months it
     touches (partition pruning), so no unbounded key state is kept and a late
-    row is checked against its own day however old. A retried batch rewrites
-    its own folder and compares only with earlier batches, so a restart from
-    the checkpoint emits no key twice.
+    row is checked against its own month however old. Months rather than
+    days keep the folder count per batch small when a batch spans a long
+    stretch of late rows. A retried batch rewrites its own folder and
+    compares only with earlier batches, so a restart from the checkpoint
+    emits no key twice.
     """
     columns = [f.name for f in schemas.REALTIME_COUNTRY_STATS.fields]
+    month = (F.year("collected_at") * 100 + F.month("collected_at")).cast("int")
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select(*columns).withColumn("collected_date",
-                                                 F.to_date(F.col("collected_at")))
+        rows = batch.select(*columns).withColumn("collected_month", month)
         earlier = [n for n in versions(spark, out) if n < batch_id]
         stored = None
         if earlier:
-            # the distinct dates of one micro-batch: bounded by the days it spans
-            dates = [r[0] for r in rows.select("collected_date").distinct().collect()]
+            # the distinct months of one micro-batch: bounded by the span of its rows
+            months = [r[0] for r in rows.select("collected_month").distinct().collect()]
             stored = (spark.read.parquet(out)
-                      .filter((F.col("batch_id") < batch_id) & F.col("collected_date").isin(dates)))
-        (first_arrivals(rows, stored).write.mode("overwrite").partitionBy("collected_date")
+                      .filter((F.col("batch_id") < batch_id)
+                              & F.col("collected_month").isin(months)))
+        (first_arrivals(rows, stored).write.mode("overwrite").partitionBy("collected_month")
          .parquet(f"{out}/batch_id={batch_id}"))
 
     writer = stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
