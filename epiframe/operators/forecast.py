@@ -12,9 +12,11 @@ holds more than one small series at a time.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -171,6 +173,9 @@ def arima_forecast(training: DataFrame, keys: list[str], days: int) -> DataFrame
             "stat_date": [(last + pd.Timedelta(days=int(s))).date() for s in range(1, days + 1)],
             "value": value, "lower": _half_even_floor0(lower), "upper": _half_even_floor0(upper)})
 
+    # Ship this module's fitting code with the function itself, so Python
+    # workers need only NumPy and pandas, not this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     eligible = training.filter(F.col("eligible")).select(*series, "stat_date", "y")
     fitted = eligible.groupBy(*series).applyInPandas(fit_group, schema)
     fitted = fitted.withColumn("method_used", F.lit("arima"))
