@@ -92,9 +92,6 @@ def record_outcomes(messages: DataFrame, country: DataFrame) -> DataFrame:
     """Every received record and non-table message with its final outcome.
 
     Columns: partition, offset, position, table_name, outcome, raw.
-    ``duplicate`` compares each qualifying snapshot record with the first
-    write of its key, found by a grouped minimum (partially aggregated before
-    its shuffle) joined back, so a hot key needs no single-task sort.
     """
     topic = materialize(envelope.topic_records(messages))
     records = topic.filter(F.col("message_outcome").isNull()).drop("message_outcome", "raw_message")
@@ -102,26 +99,36 @@ def record_outcomes(messages: DataFrame, country: DataFrame) -> DataFrame:
         "partition", "offset", "position", "table_name",
         F.col("message_outcome").alias("outcome"), F.col("raw_message").alias("raw"))]
     for table in schemas.STORED_TABLES:
-        resolved = resolved_records(records, country, table)
-        if table in FIRST_WRITE_TABLES:
-            keys = ["collected_at"] + (["code"] if READERS[table].code_path else [])
-            first = (resolved.filter(F.col("outcome").isNull())
-                     .groupBy(*keys).agg(F.min(seq_struct()).alias("_first")))
-            resolved = resolved.join(first, keys, "left")
-            outcome = (F.when(F.col("outcome").isNotNull(), F.col("outcome"))
-                       .when(seq_struct() != F.col("_first"), "duplicate")
-                       .otherwise("saved"))
-        else:
-            outcome = F.coalesce(F.col("outcome"), F.lit("saved"))
+        resolved = final_outcomes(resolved_records(records, country, table), table)
         parts.append(resolved.select(
-            "partition", "offset", "position", "table_name", outcome.alias("outcome"),
-            F.when(outcome != "saved", F.to_json(F.col("rec"))).alias("raw")))
+            "partition", "offset", "position", "table_name", "outcome",
+            F.when(F.col("outcome") != "saved", F.to_json(F.col("rec"))).alias("raw")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def final_outcomes(resolved: DataFrame, table: str) -> DataFrame:
+    """Complete ``outcome`` of resolved records: ``duplicate`` for a
+    qualifying snapshot record that loses to an earlier write of its key,
+    ``saved`` for every other qualifying record.
+
+    The first write per key is a grouped minimum (partially aggregated
+    before its shuffle) joined back, so a hot key needs no single-task sort.
+    """
+    if table in FIRST_WRITE_TABLES:
+        keys = ["collected_at"] + (["code"] if READERS[table].code_path else [])
+        first = (resolved.filter(F.col("outcome").isNull())
+                 .groupBy(*keys).agg(F.min(seq_struct()).alias("_first")))
+        joined = resolved.join(first, keys, "left")
+        outcome = (F.when(F.col("outcome").isNotNull(), F.col("outcome"))
+                   .when(seq_struct() != F.col("_first"), "duplicate")
+                   .otherwise("saved"))
+        return joined.withColumn("outcome", outcome).drop("_first")
+    return resolved.withColumn("outcome", F.coalesce(F.col("outcome"), F.lit("saved")))
+
+
 def ingest_audit(messages: DataFrame, country: DataFrame) -> DataFrame:
     return (record_outcomes(messages, country).groupBy("table_name", "outcome")
             .agg(F.count(F.lit(1)).alias("n")))

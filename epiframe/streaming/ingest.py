@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery
 from epiframe import schemas
 from epiframe.operators import envelope, keyed
 from epiframe.operators.records import READERS, read_all_records
-from epiframe.plans.ingest import apply_rule, candidate_rows, resolve_table_rows
+from epiframe.plans.ingest import (apply_rule, candidate_rows, final_outcomes,
+                                   resolve_table_rows)
 from epiframe.tables import versions
 
 def _records_path(store: str) -> str:
@@ -134,6 +135,31 @@ def compact_store(spark: SparkSession, store: str) -> str | None:
     return path
 
 
+def stream_rejects(spark: SparkSession, store: str, country: DataFrame) -> DataFrame:
+    """Every rejected record of the committed state with its reason: the
+    per-record rejects kept by the batches, plus orphans and duplicates,
+    which depend on all batches and are decided here. ``raw`` is kept for
+    the per-record rejects; candidates are stored typed, so it is NULL for
+    orphans and duplicates."""
+    rows, _ = _committed_records(spark, store)
+    if rows is None:
+        return spark.createDataFrame([], "partition int, offset bigint, position int, "
+                                         "table_name string, reason string, raw string")
+    rows = rows.dropDuplicates(["partition", "offset", "position", "table_name"])
+    parts = [stored_rejects(spark, store)]
+    info = rows.filter((F.col("table_name") == "country") & F.col("outcome").isNull())
+    for table in schemas.STORED_TABLES:
+        candidates = rows.filter((F.col("table_name") == table) & F.col("outcome").isNull())
+        resolved = final_outcomes(resolve_table_rows(candidates, info, country, table), table)
+        parts.append(resolved.filter(F.col("outcome").isin("orphan", "duplicate")).select(
+            "partition", "offset", "position", "table_name", F.col("outcome").alias("reason"),
+            F.lit(None).cast("string").alias("raw")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Per-record rejects kept by the stream (bad JSON, missing key, bad value)."""
     rows, _ = _committed_records(spark, store)
