@@ -28,7 +28,7 @@ def history_and_forecast(history: DataFrame, keys: list[str], as_of: dt.date, da
     """Training rows as kind 'history', then forecasts of eligible series as
     kind 'forecast'; forecast dates count on from each series' last date."""
     days = clamp_days(days)
-    training = training_set(history, keys, as_of).persist()
+    training = training_set(history, keys, as_of)
     past = training.select(
         *keys, F.lit("history").alias("kind"), "measure", "stat_date",
         F.lit(None).cast("int").alias("step"), F.col("y").alias("value"),
@@ -51,7 +51,7 @@ def forecast_backtest(history: DataFrame, keys: list[str], as_of: dt.date, holdo
     skipped) and the share of actuals inside the forecast band.
     """
     cutoff = as_of - dt.timedelta(days=int(holdout))
-    training = training_set(history, keys, cutoff).persist()
+    training = training_set(history, keys, cutoff)
     actual_rows = history.filter((F.col("stat_date") > F.lit(cutoff))
                                  & (F.col("stat_date") <= F.lit(as_of))).select(
         *keys, "stat_date", F.col("cases").cast("bigint").alias("cases"),

@@ -125,10 +125,11 @@ def regional_dashboard(stats: DataFrame, info: DataFrame, cities: DataFrame,
                        days: int = 30, top_by: str = "confirmed_count") -> DataFrame:
     """Every regional dashboard view in one job, one JSON row per view item.
 
-    The latest-date province slice is computed once and shared by the map,
-    ranking and band views.
+    The latest-date province slice (one date of the province table) feeds the
+    map and ranking views; it is small, so each view recomputes it rather
+    than holding a cache beyond the job.
     """
-    latest_rows = province_stats_latest(stats, info).persist()
+    latest_rows = province_stats_latest(stats, info)
     views = [
         ("summary", national_summary(stats), None),
         ("trend", national_trend(stats, days), "stat_date"),
