@@ -29,6 +29,8 @@ def build_session(master: str | None = None, app_name: str = "epiframe",
         builder = builder.master(master)
     conf = dict(ENGINE_CONF)
     conf["spark.ui.enabled"] = "false"
+    # checkpoint files of materialized frames are removed once unreferenced
+    conf["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
