@@ -29,7 +29,8 @@ from epiframe.operators.records import (COUNTRY_COUNTERS, COUNTRY_DISPLAY, COUNT
                                         READERS, key_columns, known_codes, lenient,
                                         read_table_records, resolve_codes, seq_struct)
 from epiframe.session import materialize, run_folder
-from epiframe.tables import read_table, write_table
+from epiframe.sources.feed import read_topic
+from epiframe.tables import read_table, table_path, write_table
 
 FIRST_WRITE_TABLES = ("realtime_global_stats", "realtime_country_stats", "continent_stats")
 REJECT_REASONS = ("bad_json", "missing_key", "bad_value", "orphan", "duplicate")
@@ -280,7 +281,7 @@ def source_fallback(stats: DataFrame, country: DataFrame, messages: DataFrame) -
 # ---------------------------------------------------------------- jobs
 
 def _messages(spark, root):
-    return read_table(spark, root, "feed_messages")
+    return read_topic(spark, table_path(root, "feed_messages"))
 
 
 def _country(spark, root):
