@@ -39,14 +39,22 @@ REJECT_REASONS = ("bad_json", "missing_key", "bad_value", "orphan", "duplicate")
 # ------------------------------------------------------------ record layer
 
 def resolved_records(records: DataFrame, country: DataFrame, table: str,
-                     extra=()) -> DataFrame:
+                     extra=(), info_records: DataFrame | None = None) -> DataFrame:
     """Records of one table, typed, with ``code`` resolved and ``outcome``
-    up to ``orphan`` (NULL for a record that qualifies)."""
+    up to ``orphan`` (NULL for a record that qualifies). The country feed's
+    records come from ``info_records`` when given, else from ``records``."""
     rows = read_table_records(records, READERS[table], tuple(extra))
-    info = read_table_records(records, READERS["country"])
+    info = read_table_records(records if info_records is None else info_records,
+                              READERS["country"])
     return resolve_table_rows(rows, info, country, table)
 
 
+def own_records(messages: DataFrame, table: str) -> DataFrame:
+    """Records of one table's message type only (prefiltered before parsing)."""
+    return envelope.feed_records(
+        envelope.messages_of_types(messages, [envelope.TYPE_OF_TABLE[table]]))
+
+
 def resolve_table_rows(rows: DataFrame, info_rows: DataFrame, country: DataFrame,
                        table: str) -> DataFrame:
     """Resolve codes of typed table rows against the stored dimension plus
@@ -82,9 +90,12 @@ def ingest_table(messages: DataFrame, country: DataFrame, table: str,
     (``records``: the topic's records when already split, e.g. materialized
     once for several tables)."""
     if records is None:
-        types = [envelope.TYPE_OF_TABLE[table], envelope.TYPE_OF_TABLE["country"]]
-        records = envelope.feed_records(envelope.messages_of_types(messages, types))
-    resolved = resolved_records(records, country, table)
+        # each branch parses only its own message type: the table's records,
+        # and the country feed's records for the known codes
+        resolved = resolved_records(own_records(messages, table), country, table,
+                                    info_records=own_records(messages, "country"))
+    else:
+        resolved = resolved_records(records, country, table)
     return apply_rule(candidate_rows(resolved, table), table,
                       country if table == "country" else None)
 
@@ -201,15 +212,10 @@ def dim_upsert(country: DataFrame, messages: DataFrame) -> DataFrame:
     return keyed.upsert(country.select(*columns), updates, ["country_code"])
 
 
-def _country_and(messages: DataFrame, table: str) -> DataFrame:
-    """Records of ``table`` and of the country feed (for the known codes)."""
-    types = [envelope.TYPE_OF_TABLE[table], envelope.TYPE_OF_TABLE["country"]]
-    return envelope.feed_records(envelope.messages_of_types(messages, types))
-
-
 def new_country_snapshots(messages: DataFrame, country: DataFrame) -> DataFrame:
-    records = _country_and(messages, "realtime_country_stats")
-    resolved = resolved_records(records, country, "realtime_country_stats")
+    resolved = resolved_records(own_records(messages, "realtime_country_stats"), country,
+                                "realtime_country_stats",
+                                info_records=own_records(messages, "country"))
     return candidate_rows(resolved, "realtime_country_stats")
 
 
@@ -224,8 +230,9 @@ def snapshot_append(stored: DataFrame, messages: DataFrame, country: DataFrame)
 
 
 def new_country_history(messages: DataFrame, country: DataFrame) -> DataFrame:
-    records = _country_and(messages, "daily_country_history")
-    resolved = resolved_records(records, country, "daily_country_history")
+    resolved = resolved_records(own_records(messages, "daily_country_history"), country,
+                                "daily_country_history",
+                                info_records=own_records(messages, "country"))
     return candidate_rows(resolved, "daily_country_history")
 
 
