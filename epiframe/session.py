@@ -9,9 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for all time arithmetic, AQE for runtime
-# re-planning (partition coalescing and skew splitting), and Arrow for the
-# grouped pandas forecaster.
+# re-planning (partition coalescing and skew splitting), Arrow for the
+# grouped pandas forecaster, and JSON objects with a repeated key parsed with
+# the last value winning (as common JSON readers do) instead of rejected.
 ENGINE_CONF = {
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -154,3 +154,12 @@ def test_prefilter_keeps_a_type_written_with_escapes(spark):
     rows = I.ingest_table(topic, _country(spark, ["AA"]), "realtime_country_stats").collect()
     assert [(r.country_code, r.cases) for r in rows] == [("AA", 4)]
     assert I.country_snapshot_flatten(topic).count() == 1
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    # the repeated "cases" key below is made up for the test
+    value = ('{"type": "realtime_country_stats", "timestamp": 100, '
+             '"data": [{"countryInfo": {"iso2": "AA"}, "cases": 1, "cases": 2}]}')
+    rows = I.ingest_table(_topic(spark, [(0, 1, value)]), _country(spark, ["AA"]),
+                          "realtime_country_stats").collect()
+    assert [r.cases for r in rows] == [2]
