@@ -66,3 +66,23 @@ def short_label(total: Column) -> Column:
 def trend(today: Column) -> Column:
     """``up``, ``down`` or ``flat`` by the sign of today's change; NULL is flat."""
     return F.when(today > 0, "up").when(today < 0, "down").otherwise("flat")
+
+
+def feature_collection(features, id_col: str, coords_col: str = "coordinates"):
+    """A map layer as one GeoJSON ``FeatureCollection`` text: every row of
+    ``features`` becomes a ``Point`` feature whose properties are the row's
+    other columns (NULLs kept). The layer is bounded by the number of
+    locations, so one collected document is small; an empty layer gives an
+    empty collection."""
+    props = [c for c in features.columns if c != coords_col]
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Point").alias("type"), F.col(coords_col).alias("coordinates"))
+        .alias("geometry"),
+        F.struct(*[F.col(c) for c in props]).alias("properties"))
+    ordered = F.array_sort(F.collect_list(F.struct(F.col(id_col).alias("_k"),
+                                                   feature.alias("_f"))))
+    return features.agg(F.to_json(
+        F.struct(F.lit("FeatureCollection").alias("type"),
+                 F.transform(ordered, lambda e: e["_f"]).alias("features")),
+        {"ignoreNullFields": "false"}).alias("geojson"))

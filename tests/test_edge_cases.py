@@ -138,3 +138,19 @@ def test_encode_then_decode_gives_back_the_rows(spark, tmp_path):
             .select(F.explode("m.data").alias("r")).select("r.*"))
     distinct = stats.distinct()
     assert flat.exceptAll(distinct).count() == 0 and distinct.exceptAll(flat).count() == 0
+
+
+def test_map_layer_as_one_feature_collection(spark):
+    from epiframe.functions.display import feature_collection
+    stats = spark.createDataFrame([_stat(1, "AA", 1)], STATS)
+    country = _country(spark, [("AA", "A", None, 1, 1.0, 2.0, None, None, None),
+                               ("BB", "B", None, 2, 3.0, 4.0, None, None, None)])
+    doc = json.loads(feature_collection(snapshots.world_map_features(country, stats),
+                                        "country_code").collect()[0].geojson)
+    assert doc["type"] == "FeatureCollection"
+    assert [f["properties"]["country_code"] for f in doc["features"]] == ["AA", "BB"]
+    assert doc["features"][1]["geometry"] == {"type": "Point", "coordinates": [4.0, 3.0]}
+    assert doc["features"][1]["properties"]["cases"] is None
+    empty = feature_collection(snapshots.world_map_features(country.limit(0), stats),
+                               "country_code").collect()[0].geojson
+    assert json.loads(empty) == {"type": "FeatureCollection", "features": []}
