@@ -193,7 +193,7 @@ def _cached(key, build):
     """Column expressions are unresolved, so one built set serves every
     DataFrame (every micro-batch) of the same Spark context."""
     from pyspark import SparkContext
-    full_key = (id(SparkContext._active_spark_context), key)
+    full_key = (SparkContext._active_spark_context.applicationId, key)
     if full_key not in _EXPR_CACHE:
         _EXPR_CACHE[full_key] = build()
     return _EXPR_CACHE[full_key]
