@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiframe import schemas
+from epiframe.functions import jsonval as jv
 from epiframe.session import apply_engine_conf
 
 # Declared shape of one country record in a landed country-snapshot response.
@@ -68,9 +69,17 @@ def read_landed_responses(spark: SparkSession, path: str) -> DataFrame:
         F.posexplode(F.from_json(F.col("value"), "array<string>")).alias("position", "element"))
     objects = elements.filter(F.ltrim(F.col("element")).startswith("{"))
     record = F.from_json(F.col("element"), COUNTRY_RESPONSE_RECORD)
+    # The JSON reader renders a number as text in a string field; keep such
+    # a field only when the element really holds a JSON string there.
+    parsed = F.try_parse_json(F.col("element"))
+
+    def text(value, path):
+        return F.when(jv.kind(jv.get(parsed, path)) == "STRING", value)
+
     return objects.select(
         F.col("topic_partition").alias("partition"), F.col("topic_offset").alias("offset"),
         F.col("position").cast("int").alias("position"),
-        record["country"].alias("country"), record["countryInfo"]["iso2"].alias("iso2"),
+        text(record["country"], "$.country").alias("country"),
+        text(record["countryInfo"]["iso2"], "$.countryInfo.iso2").alias("iso2"),
         record["countryInfo"]["lat"].alias("lat"), record["countryInfo"]["long"].alias("long"),
         record["cases"].alias("cases"), record["deaths"].alias("deaths"))

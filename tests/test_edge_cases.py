@@ -154,3 +154,19 @@ def test_map_layer_as_one_feature_collection(spark):
     empty = feature_collection(snapshots.world_map_features(country.limit(0), stats),
                                "country_code").collect()[0].geojson
     assert json.loads(empty) == {"type": "FeatureCollection", "features": []}
+
+
+def test_landed_response_fields_of_the_wrong_type_are_null(spark, tmp_path):
+    from epiframe.sources.feed import read_landed_responses
+    folder = tmp_path / "responses" / "topic_partition=0" / "topic_offset=7"
+    folder.mkdir(parents=True)
+    # a made-up landed response: a numeric name, text in a count, a non-object element
+    (folder / "part-0.json").write_text(json.dumps(
+        [{"country": 12, "countryInfo": {"iso2": "AA", "lat": 1}, "cases": "n/a", "deaths": 3},
+         7, {"country": "Bee", "countryInfo": {"iso2": 5}}]))
+    (tmp_path / "responses" / "topic_partition=0" / "topic_offset=8").mkdir()
+    (tmp_path / "responses" / "topic_partition=0" / "topic_offset=8" / "part-0.json").write_text(
+        '[{"country": "trunc')
+    rows = sorted(tuple(r) for r in read_landed_responses(spark, str(tmp_path / "responses")).collect())
+    assert rows == [(0, 7, 0, None, "AA", 1.0, None, None, 3),
+                    (0, 7, 2, "Bee", None, None, None, None, None)]
