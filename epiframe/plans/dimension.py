@@ -35,12 +35,12 @@ def feed_coordinates(messages: DataFrame) -> DataFrame:
 
 
 def _usable_feed(messages: DataFrame) -> DataFrame:
-    """Per code the last element of the newest message that has both coordinates."""
-    coords = feed_coordinates(messages).filter(
-        F.col("code").isNotNull() & (F.col("code") != "")
-        & F.col("feed_lat").isNotNull() & F.col("feed_long").isNotNull())
-    return keyed.last_write(coords, ["code"]).select(
-        F.col("code").alias("country_code"), "feed_lat", "feed_long")
+    """Per code the last element of the newest message; its coordinates are
+    used only when it has both."""
+    coded = feed_coordinates(messages).filter(F.col("code").isNotNull() & (F.col("code") != ""))
+    return (keyed.last_write(coded, ["code"])
+            .filter(F.col("feed_lat").isNotNull() & F.col("feed_long").isNotNull())
+            .select(F.col("code").alias("country_code"), "feed_lat", "feed_long"))
 
 
 def coord_backfill(country: DataFrame, messages: DataFrame) -> DataFrame:

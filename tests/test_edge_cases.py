@@ -170,3 +170,15 @@ def test_landed_response_fields_of_the_wrong_type_are_null(spark, tmp_path):
     rows = sorted(tuple(r) for r in read_landed_responses(spark, str(tmp_path / "responses")).collect())
     assert rows == [(0, 7, 0, None, "AA", 1.0, None, None, 3),
                     (0, 7, 2, "Bee", None, None, None, None, None)]
+
+
+def test_backfill_takes_the_last_element_of_a_code(spark):
+    country = _country(spark, [("AA", "A", None, 1, None, None, None, None, None)])
+    # made-up feed elements: the same code twice, the later one without coordinates
+    data = [{"countryInfo": {"iso2": "AA", "lat": 2, "long": 3}},
+            {"countryInfo": {"iso2": "AA", "lat": None, "long": 3}}]
+    value = json.dumps({"type": "realtime_country_stats", "timestamp": 100, "data": data})
+    topic = spark.createDataFrame([(0, 1, dt.datetime(2021, 1, 1), value)],
+                                  "partition int, offset bigint, timestamp timestamp, value string")
+    got = [(r.latitude, r.longitude) for r in dimension.coord_backfill(country, topic).collect()]
+    assert got == [(None, None)]
