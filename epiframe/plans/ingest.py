@@ -258,11 +258,15 @@ def fk_split(messages: DataFrame, country: DataFrame) -> DataFrame:
 
 def latest_feed_country_records(messages: DataFrame) -> DataFrame:
     """Object records of the newest usable country snapshot message (largest
-    envelope timestamp, then partition, then offset)."""
-    recs = _object_records(messages, "realtime_country_stats")
-    newest = (recs.select("ts", "partition", "offset").distinct()
+    envelope timestamp, then partition, then offset), whatever its payload
+    holds."""
+    wanted = envelope.messages_of_types(messages, ["realtime_country_stats"])
+    env = envelope.parse_envelopes(envelope.unique_messages(wanted))
+    newest = (env.filter(F.col("ok") & (F.col("type") == "realtime_country_stats"))
+              .select("ts", "partition", "offset")
               .orderBy(F.col("ts").desc(), F.col("partition").desc(), F.col("offset").desc())
               .limit(1))
+    recs = _object_records(messages, "realtime_country_stats")
     return recs.join(newest, ["ts", "partition", "offset"], "left_semi")
 
 
