@@ -1,7 +1,8 @@
 """The world dashboard refreshed in one job.
 
 Every view of the world page (headline figures, the top-20 ranking, map
-markers and points, the active-cases series and the history chart) comes
+markers and points, the map layer as one GeoJSON document, the active-cases
+series and the history chart) comes
 out of one Spark job as rows ``(view, item, payload)``, ``payload`` being the
 view row as JSON. The newest-snapshot-per-country frame is one DataFrame
 shared by the ranking, the markers and the map, so Spark computes its
@@ -13,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epiframe.functions.display import feature_collection
 from epiframe.operators.timeline import pack_arrays
 from epiframe.plans import snapshots, timeseries
 from epiframe.tables import read_table
@@ -37,6 +39,7 @@ def dashboard_refresh(world: DataFrame, stats: DataFrame, country: DataFrame,
                       world_history: DataFrame, top: int = 20, history_rows: int = 30,
                       active_rows: int = 7) -> DataFrame:
     enriched = snapshots.countries_latest(stats, country)
+    points = snapshots.world_map_features(country, stats)
     history = timeseries.global_history(world_history, lastdays=history_rows)
     chart = pack_arrays(history.withColumn("scope", F.lit("world")), ["scope"],
                         timeseries.MEASURES)
@@ -44,7 +47,8 @@ def dashboard_refresh(world: DataFrame, stats: DataFrame, country: DataFrame,
         ("kpi", snapshots.kpi_report(world), "measure"),
         ("top", snapshots.countries_top(enriched, top, "cases"), "rank"),
         ("markers", snapshots.marker_scale(enriched), "country_code"),
-        ("map", snapshots.world_map_features(country, stats), "country_code"),
+        ("map", points, "country_code"),
+        ("map_layer", feature_collection(points, "country_code"), None),
         ("active", timeseries.active_series(world_history, active_rows), "stat_date"),
         ("history", chart, "scope"),
     ])

@@ -25,6 +25,8 @@ def test_dashboard_views_agree_with_their_queries(spark):
     assert [p["country_code"] for p in top] == [r.country_code for r in direct]
     assert len(views["history"]) == 1 and len(views["history"][0]["dates"]) == 30
     assert len(views["markers"]) == SN.marker_scale_job(spark, root).count()
+    layer = json.loads(views["map_layer"][0]["geojson"])
+    assert len(layer["features"]) == len(views["map"])
 
 
 def _rows(df):
