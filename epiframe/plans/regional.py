@@ -134,6 +134,8 @@ def regional_dashboard(stats: DataFrame, info: DataFrame, cities: DataFrame,
         ("summary", national_summary(stats), None),
         ("trend", national_trend(stats, days), "stat_date"),
         ("province_map", province_map_features(latest_rows), "name"),
+        ("province_layer", display.feature_collection(province_map_features(latest_rows), "name"),
+         None),
         ("province_top", province_top(latest_rows, top_by), "rank"),
         ("severity", severity_bands(stats), "province_name"),
         ("city_latest", newest_city_rows(cities), "city_name"),

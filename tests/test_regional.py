@@ -1,5 +1,7 @@
 """Regional queries against their reference SQL."""
 
+import json
+
 import pytest
 
 from epiframe.plans import regional as R
@@ -46,4 +48,9 @@ def test_summary_uses_the_table_wide_latest_date(spark):
 def test_regional_dashboard_has_every_view(spark):
     out = R.regional_dashboard_job(spark, data_dir("sf0.01"))
     views = {r[0] for r in out.select("view").distinct().collect()}
-    assert views == {"summary", "trend", "province_map", "province_top", "severity", "city_latest"}
+    assert views == {"summary", "trend", "province_map", "province_layer", "province_top",
+                     "severity", "city_latest"}
+    layer = out.filter("view = 'province_layer'").collect()
+    assert len(layer) == 1
+    points = out.filter("view = 'province_map'").count()
+    assert len(json.loads(json.loads(layer[0].payload)["geojson"])["features"]) == points
