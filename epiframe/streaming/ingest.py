@@ -51,13 +51,20 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
 
 
 def start_ingest(stream: DataFrame, store: str, checkpoint: str,
-                 available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+                 available_now: bool = True, interval: str = "10 seconds",
+                 compact_every: int | None = None) -> StreamingQuery:
     """Start the ingest query over a topic stream (``partition, offset,
     timestamp, value``). ``available_now`` drains what is there and stops;
-    otherwise a processing-time trigger runs every ``interval``."""
-    writer = (stream.writeStream.foreachBatch(
-        lambda df, batch_id: ingest_batch(df, batch_id, store))
-        .option("checkpointLocation", checkpoint))
+    otherwise a processing-time trigger runs every ``interval``. With
+    ``compact_every`` the store is folded into a new compacted base after
+    every that many micro-batches, so readers never walk an unbounded number
+    of batch folders."""
+    def apply(df: DataFrame, batch_id: int) -> None:
+        ingest_batch(df, batch_id, store)
+        if compact_every and (batch_id + 1) % int(compact_every) == 0:
+            compact_store(df.sparkSession, store)
+
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime=interval)
     return writer.start()
