@@ -166,8 +166,9 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     keep = often[column] if len(column) else np.zeros(0, bool)
     rows, column = rows[keep], (np.cumsum(often) - 1)[column[keep]] if len(column) else column
     total = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, MATRIX_CELLS // len(sets))
-    for first in range(0, int(often.sum()), width):
+    columns = int(often.sum())
+    width = max(1, min(columns, MATRIX_CELLS // len(sets)))
+    for first in range(0, columns, width):
         low, high = np.searchsorted(column, (first, first + width))
         matrix = np.zeros((len(sets), width), np.float32)
         matrix[rows[low:high], column[low:high] - first] = 1
