@@ -13,10 +13,13 @@ sees the same blocks.
 
 from __future__ import annotations
 
+from zlib import compress, decompress
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 10_000_000
 
 
 def count_blocks(docs: DataFrame) -> int:
@@ -31,3 +34,19 @@ def deal(docs: DataFrame, blocks: int, *columns) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", F.crc32(text)), F.lit(blocks)).cast("int")
     return docs.select(F.col("doc_id").cast("long"), text.alias("text"), *columns,
                        block.alias("block"))
+
+
+def squeeze(dealt: DataFrame) -> DataFrame:
+    """The rows of ``deal`` with compressed texts, for a smaller shuffle."""
+    def pack(batches):
+        for batch in batches:
+            texts = [compress(text.as_py().encode(), 1) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(texts, pa.binary()), batch.column(2)],
+                ["doc_id", "text", "block"])
+    return (dealt.select("doc_id", "text", "block")
+            .mapInArrow(pack, "doc_id long, text binary, block int"))
+
+
+def expand(text: bytes) -> str:
+    return decompress(text).decode()

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from epiframe.llm.blocks import count_blocks, deal
+from epiframe.llm.blocks import count_blocks, deal, expand, squeeze
 from epiframe.llm.text_stats import WORD
 from epiframe.tables import read_table
 
@@ -44,11 +44,11 @@ def load_tokenizer(model: str) -> Tokenizer:
     return tokenizer
 
 
-def words_by_owner(texts: pa.ChunkedArray, owners: int) -> list[list[str]]:
+def words_by_owner(texts: list[str], owners: int) -> list[list[str]]:
     """The distinct words of a block in order, one list per owner."""
     words: set[str] = set()
     for text in texts:
-        words.update(WORD.findall(text.as_py()))
+        words.update(WORD.findall(text))
     lists: list[list[str]] = [[] for _ in range(owners)]
     for word in sorted(words):
         lists[crc32(word.encode()) % owners].append(word)
@@ -69,10 +69,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     with open(tokenizer_file, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     blocks = count_blocks(docs)
-    dealt = deal(docs, blocks)
+    dealt = squeeze(deal(docs, blocks))
 
     def ask(table: pa.Table) -> pa.Table:
-        lists = words_by_owner(table["text"], blocks)
+        lists = words_by_owner([expand(text.as_py()) for text in table["text"]], blocks)
         asked = [i for i, words in enumerate(lists) if words]
         return pa.table({
             "block": pa.array([table["block"][0].as_py()] * len(asked), pa.int32()),
@@ -82,35 +82,44 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         lists = [decompress(words.as_py()).decode().split("\n") for words in table["words"]]
-        found = encode_words(load_tokenizer(model.value), sorted(set().union(*lists)))
+        tokenizer = load_tokenizer(model.value)
+        found = encode_words(tokenizer, sorted(set().union(*lists)))
+        # ids and word lengths in two bytes each where they fit
+        largest = max(tokenizer.get_vocab_size(), *map(len, found.values()))
+        width = 2 if largest < 1 << 16 else 4
         codes = []
         for words in lists:
             ids = [found[word] for word in words]
             sizes = np.array(list(map(len, ids)), "<u4")
-            codes.append(compress(np.concatenate([sizes, *ids]).tobytes(), 1))
+            codes.append(compress(np.concatenate([sizes, *ids]).astype(f"<u{width}").tobytes(), 1))
         return pa.table({"block": table["block"], "owner": table["owner"],
+                         "width": pa.array([width] * len(codes), pa.int32()),
                          "codes": pa.array(codes, pa.binary())})
 
     def join_back(texts: pa.Table, answers: pa.Table) -> pa.Table:
         tokenizer = load_tokenizer(model.value)
         pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         ids_of, piece_of = {}, {}
-        lists = words_by_owner(texts["text"], blocks)
-        for owner, codes in zip(answers["owner"].to_pylist(), answers["codes"]):
+        read = [expand(text.as_py()) for text in texts["text"]]
+        lists = words_by_owner(read, blocks)
+        for owner, width, codes in zip(*(answers[name].to_pylist()
+                                         for name in ("owner", "width", "codes"))):
             words = lists[owner]
-            values = np.frombuffer(decompress(codes.as_py()), "<u4")
-            ends = len(words) + np.cumsum(values[:len(words)])
-            first = len(words)
-            for word, end in zip(words, ends.tolist()):
-                own = values[first:end]
-                ids_of[word] = own.tobytes()
-                piece_of[word] = " ".join([pieces[i] for i in own.tolist()])
-                first = end
+            values = np.frombuffer(decompress(codes), f"<u{width}")
+            ids = values[len(words):]
+            names, data = [pieces[i] for i in ids.tolist()], ids.astype("<u4").tobytes()
+            first = 0
+            for word, size in zip(words, values[:len(words)].tolist()):
+                ids_of[word] = data[4 * first:4 * (first + size)]
+                piece_of[word] = " ".join(names[first:first + size])
+                first += size
+        blank = "" in piece_of.values()
         rows = []
-        for text in texts["text"]:
-            words = WORD.findall(text.as_py())
-            ids = b"".join([ids_of[word] for word in words])
-            decoded = " ".join(filter(None, [piece_of[word] for word in words]))
+        for text in read:
+            words = WORD.findall(text)
+            ids = b"".join(map(ids_of.__getitem__, words))
+            named = map(piece_of.__getitem__, words)
+            decoded = " ".join(filter(None, named) if blank else named)
             rows.append((len(ids) // 4, sha256(ids).hexdigest(),
                          sha256(decoded.encode()).hexdigest()))
         counts, id_digests, text_digests = zip(*rows)
@@ -118,7 +127,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                          "ids_sha256": id_digests, "decoded_sha256": text_digests})
 
     answers = (dealt.groupBy("block").applyInArrow(ask, "block int, owner int, words binary")
-               .groupBy("owner").applyInArrow(answer, "block int, owner int, codes binary"))
+               .groupBy("owner").applyInArrow(answer, "block int, owner int, width int, codes binary"))
     return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
             .applyInArrow(join_back, RESULT))
 
