@@ -65,17 +65,23 @@ def unique_messages(messages: DataFrame) -> DataFrame:
     return messages.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
 
 
+# The last second of the year 9999. Later times are milli- or microseconds sent
+# by mistake, which no timestamp can hold.
+LAST_SECOND = 253_402_300_799
+
+
 def parse_envelopes(messages: DataFrame) -> DataFrame:
     """partition, offset, value, ok, type, ts, collected_at, payload (variant).
 
     ``ok`` means the value is a JSON object with a string ``type`` and an
-    integer ``timestamp``; otherwise type, ts and payload are NULL.
+    integer ``timestamp`` in seconds up to the year 9999; otherwise type, ts
+    and payload are NULL.
     """
     j = F.try_parse_json(F.col("value"))
     parsed = messages.select("partition", "offset", "value", j.alias("_j"))
     type_text = jv.typed(jv.get(F.col("_j"), "$.type"), jv.STRING, "string")
     stamp = jv.typed(jv.get(F.col("_j"), "$.timestamp"), jv.INTEGER, "bigint")
-    ok = type_text.isNotNull() & stamp.isNotNull()
+    ok = type_text.isNotNull() & stamp.between(-LAST_SECOND, LAST_SECOND)
     return (parsed
             .select("partition", "offset", "value", ok.alias("ok"),
                     F.when(ok, type_text).alias("type"), F.when(ok, stamp).alias("ts"),
@@ -106,22 +112,23 @@ def split_records(env: DataFrame) -> DataFrame:
 
     The world snapshot payload is one object at position 0; the other seven
     table types carry a list, each element one record (non-objects included,
-    so a reader can reject them). A payload of the wrong shape gives no
-    records. A message that is not usable (``bad_json``) or of another type
-    (``ignored``) gives one row with a NULL position, so audits can count it.
+    so a reader can reject them). A message that is not usable or whose payload
+    has the wrong shape (``bad_json``), or of another type (``ignored``), gives
+    one row with a NULL position, so audits can count it.
     """
     payload = F.col("payload")
     is_table = F.col("ok") & F.col("type").isin(list(TABLE_OF_TYPE))
     is_single = F.col("type") == OBJECT_PAYLOAD_TYPE
-    elements = (F.when(is_table,
-                       F.when(is_single, F.when(jv.is_object(payload), F.array(payload)))
-                       .otherwise(F.try_variant_get(payload, "$", "array<variant>")))
-                .otherwise(F.array(F.lit(None).cast("variant"))))
+    records = F.when(is_table,
+                     F.when(is_single, F.when(jv.is_object(payload), F.array(payload)))
+                     .otherwise(F.try_variant_get(payload, "$", "array<variant>")))
+    elements = F.coalesce(records, F.array(F.lit(None).cast("variant")))
+    usable = F.col("ok") & (~is_table | records.isNotNull())
     table = F.when(F.col("ok"), F.coalesce(table_name_of(F.col("type")), F.col("type")))
-    outcome = F.when(~F.col("ok"), "bad_json").when(~is_table, "ignored")
+    outcome = F.when(~usable, "bad_json").when(~is_table, "ignored")
     return (env.select("partition", "offset", "ts", "collected_at", table.alias("table_name"),
                        outcome.alias("message_outcome"),
-                       F.when(~F.col("ok"), F.col("value")).alias("raw_message"),
+                       F.when(~usable, F.col("value")).alias("raw_message"),
                        F.posexplode(elements).alias("position", "rec"))
             .select("partition", "offset",
                     F.when(F.col("message_outcome").isNull(), F.col("position").cast("int"))

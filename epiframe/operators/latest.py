@@ -43,15 +43,13 @@ def max_value(df: DataFrame, col: str, alias: str) -> DataFrame:
 def at_max(df: DataFrame, col: str) -> DataFrame:
     """Rows whose ``col`` equals the greatest value over the whole frame.
 
-    The maximum is a one-row global aggregate, so broadcasting it is safe at
-    any scale.
+    The maximum is a scalar subquery: it is known before the rows are read, so
+    the comparison is pushed into the scan and other files are skipped.
     """
-    top = max_value(df, col, "_max")
-    return df.join(F.broadcast(top), F.col(col) == F.col("_max")).drop("_max")
+    return df.where(F.col(col) == max_value(df, col, "top").scalar())
 
 
 def within_days_of_max(df: DataFrame, col: str, days: int) -> DataFrame:
     """Rows with ``col >= max(col) - days`` (dates), the maximum over the whole frame."""
-    top = max_value(df, col, "_max")
-    return (df.join(F.broadcast(top), F.col(col) >= F.date_sub(F.col("_max"), int(days)))
-            .drop("_max"))
+    first = df.agg(F.date_sub(F.max(col), int(days)).alias("first"))
+    return df.where(F.col(col) >= first.scalar())

@@ -28,13 +28,13 @@ def compact_snapshots(stats: DataFrame) -> DataFrame:
 def write_compacted(stats: DataFrame, folder: str) -> str:
     """Write the compacted log partitioned by collection date; return its path.
 
-    Rows are clustered by date before the write so each date folder gets few
-    files; AQE splits a date that holds an outsized share of rows.
+    Rows are rebalanced by date before the write, so each date folder gets few
+    files, while a date that holds an outsized share of rows is split.
     """
     path = f"{folder.rstrip('/')}/realtime_country_stats_compacted"
     compacted = compact_snapshots(stats).withColumn(
         "collected_date", F.to_date(F.col("collected_at")))
-    (compacted.repartition("collected_date").write.mode("errorifexists")
+    (compacted.hint("rebalance", "collected_date").write.mode("errorifexists")
      .partitionBy("collected_date").parquet(path))
     return path
 

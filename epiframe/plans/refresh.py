@@ -28,12 +28,13 @@ KEPT = ("realtime_global_stats", "realtime_country_stats")
 
 def full_refresh(messages: DataFrame, stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The eight tables after a reload. ``stored`` maps table names to their
-    current rows; orphan checks use the stored dimension plus the feed's own
-    country records."""
+    current rows. The dimension is loaded first, and every other table is
+    checked against it, so a country new in this feed keeps all its rows."""
     records = materialize(envelope.feed_records(messages))
     country = stored["country"]
     out = {"country": apply_rule(candidate_rows(resolved_records(records, country, "country"),
                                                 "country"), "country", country)}
+    country = out["country"] = materialize(out["country"])
     for table in RELOADED:
         resolved = resolved_records(records, country, table)
         out[table] = apply_rule(candidate_rows(resolved, table), table)

@@ -22,9 +22,6 @@ COUNTRY_RESPONSE_RECORD = (
     "cases bigint, deaths bigint")
 LANDING_LAYOUT = "value string, topic_partition int, topic_offset bigint"
 
-# At most this many messages per micro-batch from a broker.
-MAX_OFFSETS_PER_TRIGGER = 1000
-
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic (Parquet) under the declared envelope schema."""
@@ -35,13 +32,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  kafka: dict | None = None) -> DataFrame:
     """The message topic as a stream: a Kafka subscription when ``kafka``
-    options are given (from the earliest offset, a bounded batch size,
-    tolerating lost offsets), else a folder of landed Parquet files."""
+    options are given, else a folder of landed Parquet files.
+
+    The subscription starts at the earliest offset and stops when messages
+    were lost; pass ``failOnDataLoss`` or ``maxOffsetsPerTrigger`` among the
+    ``kafka`` options to skip them or to bound a micro-batch."""
+    apply_engine_conf(spark)
     if kafka:
         reader = (spark.readStream.format("kafka")
-                  .option("startingOffsets", "earliest")
-                  .option("maxOffsetsPerTrigger", MAX_OFFSETS_PER_TRIGGER)
-                  .option("failOnDataLoss", "false"))
+                  .option("startingOffsets", "earliest"))
         for key, value in kafka.items():
             reader = reader.option(key, value)
         return reader.load().select(

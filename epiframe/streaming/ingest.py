@@ -36,18 +36,13 @@ def _records_path(store: str) -> str:
 def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Apply one micro-batch: one write of its typed records, by table.
 
-    The batch is parsed once (persisted) and written to its own
-    ``batch_id=N`` folder, replaced as a whole if the batch is retried. Rows
-    are clustered by table first, so each table gets few files per batch (a
-    batch is bounded by the source's per-trigger cap).
+    The batch goes to its own ``batch_id=N`` folder, replaced as a whole if the
+    batch is retried. Rows are rebalanced by table first: small tables get few
+    files, and a table that fills the batch is written by several tasks.
     """
-    records = envelope.topic_records(batch).persist()
-    try:
-        (read_all_records(records).repartition("table_name")
-         .write.mode("overwrite").partitionBy("table_name")
-         .parquet(f"{_records_path(store)}/batch_id={batch_id}"))
-    finally:
-        records.unpersist()
+    (read_all_records(envelope.topic_records(batch)).hint("rebalance", "table_name")
+     .write.mode("overwrite").partitionBy("table_name")
+     .parquet(f"{_records_path(store)}/batch_id={batch_id}"))
 
 
 def start_ingest(stream: DataFrame, store: str, checkpoint: str,
@@ -94,6 +89,11 @@ def _committed_records(spark: SparkSession, store: str) -> tuple[DataFrame | Non
     return out, last
 
 
+# Outcome of stored records that a compaction found beaten by another write.
+PASSED_OVER = "passed_over"
+RECORD = ["partition", "offset", "position"]
+
+
 def read_candidates(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     """Candidate rows of one table in the committed state, a record once even
     if delivered in two batches."""
@@ -120,7 +120,9 @@ def compact_store(spark: SparkSession, store: str) -> str | None:
     tables, the last for the others. Seq columns stay, and records whose code
     is not yet known stay too, so a later batch with an earlier seq, or a
     later dimension row, is still decided exactly as over the whole topic.
-    Rejects are carried over unchanged. The base is written to a new
+    Records that can no longer be chosen stay with the outcome ``passed_over``,
+    which table reads skip and reject reports include. Rejects are carried over
+    unchanged. The base is written to a new
     ``compacted/upto=N`` folder; nothing is overwritten or removed, and
     readers switch to it once its write has committed.
     """
@@ -133,7 +135,10 @@ def compact_store(spark: SparkSession, store: str) -> str | None:
         reader = READERS[table]
         candidates = rows.filter((F.col("table_name") == table) & F.col("outcome").isNull())
         pick = keyed.first_write if reader.rule == "first" else keyed.last_write
-        parts.append(pick(candidates, _raw_keys(table)))
+        chosen = pick(candidates, _raw_keys(table))
+        parts.append(chosen)
+        parts.append(candidates.join(chosen.select(*RECORD), RECORD, "left_anti")
+                     .withColumn("outcome", F.lit(PASSED_OVER)).select(*rows.columns))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -156,7 +161,9 @@ def stream_rejects(spark: SparkSession, store: str, country: DataFrame) -> DataF
     parts = [stored_rejects(spark, store)]
     info = rows.filter((F.col("table_name") == "country") & F.col("outcome").isNull())
     for table in schemas.STORED_TABLES:
-        candidates = rows.filter((F.col("table_name") == table) & F.col("outcome").isNull())
+        candidates = (rows.filter((F.col("table_name") == table)
+                                  & (F.col("outcome").isNull() | (F.col("outcome") == PASSED_OVER)))
+                      .withColumn("outcome", F.lit(None).cast("string")))
         resolved = final_outcomes(resolve_table_rows(candidates, info, country, table), table)
         parts.append(resolved.filter(F.col("outcome").isin("orphan", "duplicate")).select(
             "partition", "offset", "position", "table_name", F.col("outcome").alias("reason"),
@@ -170,7 +177,7 @@ def stream_rejects(spark: SparkSession, store: str, country: DataFrame) -> DataF
 def stored_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Per-record rejects kept by the stream (bad JSON, missing key, bad value)."""
     rows, _ = _committed_records(spark, store)
-    return (rows.filter(F.col("outcome").isNotNull())
+    return (rows.filter(F.col("outcome") != PASSED_OVER)
             .select("partition", "offset", "position", "table_name",
                     F.col("outcome").alias("reason"), "raw")
             .dropDuplicates(["partition", "offset", "position", "table_name"]))

@@ -114,6 +114,23 @@ def test_first_write_wins_and_types_are_exact(spark):
                      ("realtime_country_stats", "missing_key"): 1}
 
 
+def test_unusable_messages_are_counted_and_stop_nothing(spark):
+    good = {"countryInfo": {"iso2": "AA"}, "cases": 1}
+    topic = _topic(spark, [
+        (0, 1, {"type": "realtime_country_stats", "timestamp": 100, "data": [good]}),
+        # a list is expected; and a time in microseconds
+        (0, 2, {"type": "realtime_country_stats", "timestamp": 100, "data": good}),
+        (0, 3, {"type": "realtime_country_stats", "timestamp": 1_600_000_000_000_000, "data": [good]}),
+        (0, 4, {"type": "realtime_global_stats", "timestamp": 100, "data": [{"cases": 1}]}),
+        (0, 5, {"type": "realtime_country_stats", "timestamp": 200, "data": []}),
+    ])
+    country = _country(spark, ["AA"])
+    outcomes = sorted((r.outcome, r.n) for r in I.ingest_audit(topic, country).collect())
+    assert sum(n for _, n in outcomes) == 4 and ("saved", 1) in outcomes
+    rejects = {r.offset: r.reason for r in I.ingest_rejects(topic, country).collect()}
+    assert rejects == {2: "bad_json", 3: "bad_json", 4: "bad_json"}
+
+
 def test_last_write_wins_and_dimension_applies_first(spark):
     topic = _topic(spark, [
         (0, 5, {"type": "daily_country_history", "timestamp": 50,
