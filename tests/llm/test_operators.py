@@ -15,7 +15,8 @@ import numpy as np
 import pytest
 
 from epiframe.llm import (chat_format, context_tree, html_blocks, html_extract, licenses, packing,
-                          quality_classifier, quality_rules, similarity_join, word_bpe)
+                          quality_classifier, quality_rules, similarity_join, text_search,
+                          word_bpe)
 from epiframe.llm.components import components
 from epiframe.llm.text_stats import WORD
 
@@ -108,6 +109,25 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got.collect()} == {(0, 14)}
 
 
+def test_search_equals_scoring_every_document(spark):
+    draw = random.Random(8)
+    texts = {i: draw.choices("abcdefghijklmnop", range(1, 17), k=draw.randint(0, 30))
+             for i in range(0, 3000, 10)}
+    rows = [(i, " ".join(words)) for i, words in texts.items()] + [(None, "a b"), (7, None)]
+    got = text_search.search(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    texts[7] = []
+    mean = sum(map(len, texts.values())) / len(texts)
+    holding = {w: sum(w in words for words in texts.values()) for w in "abcdefghijklmnop"}
+    for query in (i for i in texts if i % 100 == 0):
+        scores = [sum(np.log1p((len(texts) - holding[w] + 0.5) / (holding[w] + 0.5))
+                      * words.count(w) * 2.2 / (words.count(w) + 0.3 + 0.9 * len(words) / mean)
+                      for w in set(texts[query]) & set(words))
+                  for i, words in texts.items() if i != query]
+        best = sorted((s for s in scores if s), reverse=True)[:text_search.TOP]
+        assert [r.score for r in sorted(got, key=lambda r: r.rank)
+                if r.query_id == query] == pytest.approx(best)
+
+
 def test_components_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(20)] + [(40, 50), (60, 50)]
     got = {r.a: r.b for r in components(spark.createDataFrame(edges, "a int, b int")).collect()}
