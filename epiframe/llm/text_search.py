@@ -2,21 +2,25 @@
 
 Every document whose id is divisible by ``QUERY_EVERY`` is a query, all its
 distinct words being terms, and is searched for in all other documents.
-Documents are dealt to shards. A shard builds an inverted index whose postings
-lie in blocks of ``DOCS_PER_BLOCK`` documents, each with the highest score that
-its term reaches there. A query adds up these bounds, visits blocks from the
-highest bound down, and stops when no bound reaches its k-th best score. Word
-and length statistics are those of the whole corpus, so the best of all shards
-together are exactly the best of the corpus.
-
-Ties go to the smaller id. Documents that share no word with a query are never
-found. Missing and blank texts find nothing; rows without an id aren't
-searched; an empty table gives an empty result; extra columns are ignored.
+Documents are dealt to shards, each with an inverted index. Long posting lists
+are divided into blocks of ``DOCS_PER_BLOCK`` documents that store the highest
+score their term reaches there. A query adds up its short lists exactly and its
+long ones by these bounds, completes the ``TOP`` most promising documents, and
+then completes only documents whose bound reaches the worst score of those.
+Word and length statistics are those of the whole corpus, so the best of all
+shards together are exactly the best of the corpus.
+
+A term's part in a score is a multiple of ``STEP``: sums are then exact in any
+order, and equal texts score the same in every shard. Ties go to the smaller
+id. Documents that share no word with a query are never found. Missing and
+blank texts find nothing; rows without an id aren't searched; an empty table
+gives an empty result; extra columns are ignored.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +28,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epiframe.llm.blocks import count_blocks, deal
+from epiframe.llm.blocks import deal
 from epiframe.llm.text_stats import WORD
 from epiframe.tables import read_table
 
 QUERY_EVERY = 100
 TOP = 10
 K1, B = 1.2, 0.75
-DOCS_PER_BLOCK = 64
+STEP = 2.0 ** -30
+DOCS_PER_BLOCK = 16
+#: A posting list is long if it names more than one in this many documents.
+LONG_LIST = 8
+SHARD_CHARS = 30_000_000
 #: Queries that meet a shard in one task, about; more of them are split.
-QUERIES_AT_ONCE = 5000
+QUERIES_AT_ONCE = 50_000
 
+BUNDLE = ("part int, queries array<long>, sizes array<int>, terms array<int>, "
+          "words array<string>, weights array<double>")
 FOUND = "query_id long, doc_id long, score double"
 
 
@@ -53,92 +63,116 @@ def document_frequencies(docs: DataFrame) -> DataFrame:
 
 
 class Index:
-    """Postings of the wanted words in one shard, with a bound for each block."""
-
-    def __init__(self, ids: np.ndarray, texts: list[str], wanted: set[str], mean_words: float):
-        order = np.argsort(ids)
-        self.ids = ids[order]
-        postings = defaultdict(lambda: ([], []))
-        for place, source in enumerate(order.tolist()):
-            words = WORD.findall(texts[source])
-            damping = K1 * (1 - B + B * len(words) / mean_words)
-            for word, times in Counter(words).items():
-                if word in wanted:
-                    places, parts = postings[word]
-                    places.append(place)
-                    parts.append(times * (K1 + 1) / (times + damping))
-        self.terms = {}
-        for word, (places, parts) in postings.items():
-            places, parts = np.array(places), np.array(parts)
-            blocks, first = np.unique(places // DOCS_PER_BLOCK, return_index=True)
-            self.terms[word] = (places, parts, blocks, np.append(first, len(places)),
-                                np.maximum.reduceat(parts, first))
-
-    def search(self, query_id: int, weights: dict[str, float]) -> list[tuple[float, int]]:
-        """The best (score, doc_id) of the shard, best first."""
-        terms = [(weight, self.terms[word]) for word, weight in weights.items()
-                 if word in self.terms]
-        bound = np.zeros(len(self.ids) // DOCS_PER_BLOCK + 1)
-        for weight, (_, _, blocks, _, highest) in terms:
-            bound[blocks] += weight * highest
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            # a hair of room for the order in which scores are added up
-            if not bound[block] or len(best) == TOP and bound[block] * (1 + 1e-9) < best[-1][0]:
-                break
-            start = block * DOCS_PER_BLOCK
-            scores = np.zeros(DOCS_PER_BLOCK)
-            for weight, (places, parts, blocks, first, _) in terms:
-                at = np.searchsorted(blocks, block)
-                if at < len(blocks) and blocks[at] == block:
-                    low, high = first[at], first[at + 1]
-                    scores[places[low:high] - start] += weight * parts[low:high]
-            best += [(float(scores[i]), int(self.ids[start + i])) for i in np.flatnonzero(scores)
-                     if self.ids[start + i] != query_id]
-            best = sorted(best, key=lambda hit: (-hit[0], hit[1]))[:TOP]
-        return best
+    """Postings of the queries' words in one shard; terms are places in ``words``."""
+
+    def __init__(self, ids: np.ndarray, texts, words: list[str], weights: np.ndarray,
+                 mean_words: float):
+        self.ids = ids
+        size = len(ids)
+        number = dict(zip(words, range(len(words)))).get
+        lengths = np.zeros(size)
+        keys = [np.empty(0, np.int64)]
+        for place, text in enumerate(texts):
+            found = WORD.findall(text)
+            lengths[place] = len(found)
+            terms = np.fromiter(map(number, found, repeat(-1)), np.int64, len(found))
+            keys.append(terms[terms >= 0] * size + place)
+        keys, times = np.unique(np.concatenate(keys), return_counts=True)
+        terms, self.places = np.divmod(keys, size)
+        damping = K1 * (1 - B + B * lengths / mean_words)
+        scores = weights[terms] * times * (K1 + 1) / (times + damping[self.places])
+        self.scores = np.rint(scores / STEP) * STEP
+        self.first = np.searchsorted(terms, np.arange(len(words) + 1))
+
+        long = np.flatnonzero(np.diff(self.first) * LONG_LIST > size)
+        self.row = np.full(len(words), -1)
+        self.row[long] = np.arange(len(long))
+        blocks = -(-size // DOCS_PER_BLOCK)
+        self.long = np.zeros((len(long), blocks * DOCS_PER_BLOCK))
+        of_long = self.row[terms] >= 0
+        self.long[self.row[terms[of_long]], self.places[of_long]] = self.scores[of_long]
+        self.highest = self.long.reshape(len(long), blocks, DOCS_PER_BLOCK).max(axis=2)
+
+    def search(self, query_id: int, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the shard's best documents, best first."""
+        rows = self.row[terms]
+        short, rows = terms[rows < 0], rows[rows >= 0]
+        starts = self.first[short]
+        sizes = self.first[short + 1] - starts
+        postings = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        scores = np.bincount(self.places[postings], self.scores[postings], len(self.ids))
+        bounds = scores + np.repeat(self.highest[rows].sum(axis=0), DOCS_PER_BLOCK)[:len(scores)]
+        bounds[self.ids == query_id] = 0
+
+        def complete(places):
+            return scores[places] + self.long[np.ix_(rows, places)].sum(axis=0)
+
+        least = STEP
+        if np.count_nonzero(bounds) >= TOP:
+            promising = np.argpartition(bounds, -TOP)[-TOP:]
+            least = max(least, complete(promising).min())
+        places = np.flatnonzero(bounds >= least)
+        found = complete(places)
+        best = np.lexsort((self.ids[places], -found))[:TOP]
+        best = best[found[best] > 0]
+        return self.ids[places[best]], found[best]
+
+
+def bundle(queries: pa.Table) -> pa.Table:
+    """One row for all queries of a part, naming each word and its weight once."""
+    words = pc.list_flatten(queries["words"]).combine_chunks().dictionary_encode()
+    terms = words.indices.to_numpy()
+    weights = np.zeros(len(words.dictionary))
+    weights[terms] = pc.list_flatten(queries["weights"]).to_numpy()
+    return pa.table({
+        "part": queries["part"][:1],
+        "queries": pa.array([queries["query_id"].to_numpy()], pa.list_(pa.int64())),
+        "sizes": pa.array([pc.list_value_length(queries["words"]).to_numpy()],
+                          pa.list_(pa.int32())),
+        "terms": pa.array([terms], pa.list_(pa.int32())),
+        "words": pa.array([words.dictionary.to_pylist()], pa.list_(pa.string())),
+        "weights": pa.array([weights], pa.list_(pa.float64()))})
 
 
 def search(docs: DataFrame) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's best documents."""
     docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     text = F.coalesce("text", F.lit(""))
-    size = docs.agg(F.count("*"), F.avg(F.regexp_count(text, F.lit(WORD.pattern)))).first()
-    total, mean_words = size[0], size[1] or 1.0
+    total, chars, mean_words = docs.agg(
+        F.count("*"), F.sum(F.length(text)),
+        F.avg(F.regexp_count(text, F.lit(WORD.pattern)))).first()
+    mean_words = mean_words or 1.0
+    shards = 1 + (chars or 0) // SHARD_CHARS
     parts = 1 + total // QUERY_EVERY // QUERIES_AT_ONCE
     queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).select(
         F.col("doc_id").alias("query_id"),
         F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD.pattern), F.lit(0))))
-        .alias("word"))
+        .alias("word")).distinct()
     weight = F.log1p((total - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    weighted = (queries.join(document_frequencies(docs), "word")
-                .groupBy("query_id").agg(F.sort_array(F.collect_list(
-                    F.struct("word", weight.alias("weight")))).alias("terms"))
-                .select("query_id", F.col("terms.word").alias("words"),
-                        F.col("terms.weight").alias("weights"),
-                        F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part")))
-    shards = count_blocks(docs)
-    asked = weighted.select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("block"))
+    asked = (queries.join(document_frequencies(docs), "word")
+             .groupBy("query_id").agg(F.collect_list(
+                 F.struct("word", weight.alias("weight"))).alias("terms"))
+             .select("query_id", F.col("terms.word").alias("words"),
+                     F.col("terms.weight").alias("weights"),
+                     F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int").alias("part"))
+             .groupBy("part").applyInArrow(bundle, BUNDLE)
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
     searched = deal(docs, shards).withColumn(
         "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def search_shard(own: pa.Table, asked: pa.Table) -> pa.Table:
-        rows = []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(own) and len(asked):
-            words = pc.list_flatten(asked["words"]).combine_chunks()
-            weights = pc.list_flatten(asked["weights"]).to_numpy()
-            index = Index(own["doc_id"].to_numpy(), own["text"].to_pylist(),
-                          set(pc.unique(words).to_pylist()), mean_words)
-            ends = np.cumsum(pc.list_value_length(asked["words"]).to_numpy())
-            first = 0
-            for query, end in zip(asked["query_id"].to_pylist(), ends.tolist()):
-                terms = dict(zip(words[first:end].to_pylist(), weights[first:end].tolist()))
-                rows += [(query, doc, score) for score, doc in index.search(query, terms)]
-                first = end
-        columns = list(zip(*rows)) or [[], [], []]
-        return pa.table({"query_id": pa.array(columns[0], pa.int64()),
-                         "doc_id": pa.array(columns[1], pa.int64()),
-                         "score": pa.array(columns[2], pa.float64())})
+            queries, sizes, terms, weights = (
+                pc.list_flatten(asked[name]).to_numpy()
+                for name in ("queries", "sizes", "terms", "weights"))
+            index = Index(own["doc_id"].to_numpy(), (text.as_py() for text in own["text"]),
+                          pc.list_flatten(asked["words"]).to_pylist(), weights, mean_words)
+            for query, own_terms in zip(queries, np.split(terms, np.cumsum(sizes)[:-1])):
+                ids, scores = index.search(query, own_terms)
+                found.append((np.full(len(ids), query), ids, scores))
+        return pa.table(dict(zip(["query_id", "doc_id", "score"],
+                                 map(np.concatenate, zip(*found)))))
 
     found = (searched.groupBy("block", "part").cogroup(asked.groupBy("block", "part"))
              .applyInArrow(search_shard, FOUND))
