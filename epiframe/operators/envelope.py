@@ -71,19 +71,19 @@ LAST_SECOND = 253_402_300_799
 
 
 def parse_envelopes(messages: DataFrame) -> DataFrame:
-    """partition, offset, value, ok, type, ts, collected_at, payload (variant).
+    """The given columns, then ok, type, ts, payload (variant) and collected_at.
 
     ``ok`` means the value is a JSON object with a string ``type`` and an
     integer ``timestamp`` in seconds up to the year 9999; otherwise type, ts
     and payload are NULL.
     """
     j = F.try_parse_json(F.col("value"))
-    parsed = messages.select("partition", "offset", "value", j.alias("_j"))
+    parsed = messages.select("*", j.alias("_j"))
     type_text = jv.typed(jv.get(F.col("_j"), "$.type"), jv.STRING, "string")
     stamp = jv.typed(jv.get(F.col("_j"), "$.timestamp"), jv.INTEGER, "bigint")
     ok = type_text.isNotNull() & stamp.between(-LAST_SECOND, LAST_SECOND)
     return (parsed
-            .select("partition", "offset", "value", ok.alias("ok"),
+            .select(*messages.columns, ok.alias("ok"),
                     F.when(ok, type_text).alias("type"), F.when(ok, stamp).alias("ts"),
                     F.when(ok, jv.get(F.col("_j"), "$.data")).alias("payload"))
             .withColumn("collected_at", F.timestamp_seconds(F.col("ts"))))

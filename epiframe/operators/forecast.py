@@ -178,8 +178,13 @@ def arima_forecast(training: DataFrame, keys: list[str], days: int) -> DataFrame
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     eligible = training.filter(F.col("eligible")).select(*series, "stat_date", "y")
     fitted = eligible.groupBy(*series).applyInPandas(fit_group, schema)
-    fitted = fitted.withColumn("method_used", F.lit("arima"))
-    failed = eligible.select(*series).distinct().join(fitted.select(*series).distinct(), series, "left_anti")
-    fallback = (linear_forecast(training.join(failed, series, "left_semi"), keys, days)
-                .withColumn("method_used", F.lit("linear")))
-    return fitted.unionByName(fallback)
+    # The linear forecast is cheap enough to make for every series, so that the
+    # fits run once and are only joined to it.
+    linear = linear_forecast(training, keys, days)
+    same = [linear[c].eqNullSafe(fitted[c]) for c in (*series, "step")]
+    has_fit = fitted["value"].isNotNull()
+    return linear.join(fitted, same, "left").select(
+        *[linear[c] for c in (*series, "step", "stat_date")],
+        *[F.when(has_fit, fitted[c]).otherwise(linear[c]).alias(c)
+          for c in ("value", "lower", "upper")],
+        F.when(has_fit, "arima").otherwise("linear").alias("method_used"))

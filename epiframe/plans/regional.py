@@ -60,6 +60,27 @@ def province_history(stats: DataFrame, provinces: DataFrame, as_of: dt.date,
     return matched.select(*columns).unionByName(_zero_rows(unmatched, as_of).select(*columns))
 
 
+def day_report(stats: DataFrame, provinces: DataFrame, date: dt.date, as_of: dt.date) -> DataFrame:
+    """National sums on ``date`` and one row per requested province.
+
+    The sums cover all provinces. Of several rows of a province the one with
+    the larger counts stands, NULL lowest; a province without a row gives
+    zeros dated ``as_of``.
+    """
+    day = stats.where(F.col("stat_date") == F.lit(date))
+    wanted = provinces.select("province_name").distinct()
+    order = [F.col(c).desc_nulls_last() for c in COUNTS]
+    found = latest_per_key(day.join(wanted, "province_name", "left_semi"), ["province_name"], order)
+    unmatched = _zero_rows(wanted.join(found, "province_name", "left_anti"), as_of)
+    rows = found.select(*unmatched.columns).unionByName(unmatched)
+    counts = [F.col(c).alias(t) for c, t in zip(COUNTS, TOTALS)]
+    return (_sums(day).select(F.lit("national").alias("level"),
+                              F.lit(None).cast("string").alias("province_name"),
+                              "stat_date", *TOTALS)
+            .unionByName(rows.select(F.lit("province").alias("level"), "province_name",
+                                     "stat_date", *counts)))
+
+
 def city_latest(cities: DataFrame, requested: DataFrame, as_of: dt.date) -> DataFrame:
     """Newest row of each requested (province_name, city_name); ties on the
     date go to the larger counts, NULL lowest. Unknown pairs give a zero row."""
