@@ -85,10 +85,13 @@ def coord_coverage(country: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def coord_backfill_job(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill, write the updated dimension to a new folder, read it back."""
-    table = coord_backfill(read_table(spark, root, "country"),
-                           read_table(spark, root, "feed_messages"))
-    path = write_table(table, run_folder(spark, "dimension"), "country")
+    """Backfill, write the updated dimension and the report of its outcomes to a
+    new folder, and read the dimension back."""
+    country = read_table(spark, root, "country")
+    messages = read_table(spark, root, "feed_messages")
+    folder = run_folder(spark, "dimension")
+    write_table(coord_backfill_report(country, messages), folder, "coord_backfill_report")
+    path = write_table(coord_backfill(country, messages), folder, "country")
     return spark.read.schema(schemas.COUNTRY).parquet(path)
 
 

@@ -414,7 +414,12 @@ def daily_replace_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fk_split_job(spark: SparkSession, root: str) -> DataFrame:
-    return fk_split(_messages(spark, root), _country(spark, root))
+    """Write accepted records and orphans to folders of their own, in one pass,
+    and read both back."""
+    split = fk_split(_messages(spark, root), _country(spark, root))
+    path = f"{run_folder(spark, 'fk-split')}/records"
+    split.write.partitionBy("is_orphan").parquet(path)
+    return spark.read.schema(split.schema).parquet(path)
 
 
 def source_fallback_job(spark: SparkSession, root: str) -> DataFrame:

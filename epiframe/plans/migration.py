@@ -101,10 +101,14 @@ def schema_migration(spark, legacy: dict[str, DataFrame], country: DataFrame,
     folder = run_folder(spark, "migration")
     parts = []
     for name, (source, migrated) in targets.items():
+        new_rows = F.count(F.lit(1))
+        if name == "country":  # the stored rows stay, but only added ones count
+            migrated = country.unionByName(migrated, allowMissingColumns=True)
+            new_rows = new_rows - country.agg(F.count(F.lit(1))).scalar()
         path = write_table(migrated, folder, name)
         written = spark.read.schema(migrated.schema).parquet(path)
         before = source.agg(F.count(F.lit(1)).alias("legacy_rows"))
-        after = written.agg(F.count(F.lit(1)).alias("migrated_rows"))
+        after = written.agg(new_rows.alias("migrated_rows"))
         parts.append(before.crossJoin(after).select(F.lit(name).alias("table_name"),
                                                     "legacy_rows", "migrated_rows"))
     out = parts[0]

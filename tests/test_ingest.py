@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from epiframe import schemas
 from epiframe.operators import envelope
 from epiframe.plans import ingest as I
 from tests import feed_model as M
@@ -180,3 +181,17 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     rows = I.ingest_table(_topic(spark, [(0, 1, value)]), _country(spark, ["AA"]),
                           "realtime_country_stats").collect()
     assert [r.cases for r in rows] == [2]
+
+
+def test_split_writes_accepted_records_and_orphans_apart(spark, tmp_path):
+    # a made-up message with a known, an unknown and a missing code
+    records = [{"countryInfo": {"iso2": code}} for code in ("AA", "ZZ", None)]
+    message = json.dumps({"type": "realtime_country_stats", "data": records, "timestamp": 1})
+    spark.createDataFrame([(0, 0, None, message)], schemas.FEED_MESSAGES).write.parquet(
+        f"{tmp_path}/feed_messages.parquet")
+    spark.createDataFrame([("AA", *[None] * 8)], schemas.COUNTRY).write.parquet(
+        f"{tmp_path}/country.parquet")
+    split = I.fk_split_job(spark, str(tmp_path))
+    assert {(r.country_code, r.is_orphan) for r in split.collect()} == {("AA", False), ("ZZ", True)}
+    assert {path.split("is_orphan=")[1].split("/")[0] for path in split.inputFiles()} == {
+        "false", "true"}
