@@ -4,9 +4,9 @@ Every view of the world page (headline figures, the top-20 ranking, map
 markers and points, the map layer as one GeoJSON document, the active-cases
 series and the history chart) comes
 out of one Spark job as rows ``(view, item, payload)``, ``payload`` being the
-view row as JSON. The newest-snapshot-per-country frame is one DataFrame
-shared by the ranking, the markers and the map, so Spark computes its
-shuffle once and reuses the exchange.
+view row as JSON. The ranking, the markers and the map all start from each
+country's newest snapshot, which is written once, so the snapshot log is read
+once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from epiframe.functions.display import feature_collection
 from epiframe.operators.timeline import pack_arrays
 from epiframe.plans import snapshots, timeseries
+from epiframe.session import materialize
 from epiframe.tables import read_table
 
 
@@ -38,8 +39,9 @@ def as_view_rows(views: list[tuple[str, DataFrame, str | None]]) -> DataFrame:
 def dashboard_refresh(world: DataFrame, stats: DataFrame, country: DataFrame,
                       world_history: DataFrame, top: int = 20, history_rows: int = 30,
                       active_rows: int = 7) -> DataFrame:
-    enriched = snapshots.countries_latest(stats, country)
-    points = snapshots.world_map_features(country, stats)
+    newest = materialize(snapshots.newest_country_snapshots(stats))
+    enriched = snapshots.enrich(newest, country)
+    points = snapshots.world_map_features(country, newest)
     history = timeseries.global_history(world_history, lastdays=history_rows)
     chart = pack_arrays(history.withColumn("scope", F.lit("world")), ["scope"],
                         timeseries.MEASURES)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epiframe.functions import display
 from epiframe.operators.latest import at_max, latest_per_key, top_n, within_days_of_max
+from epiframe.session import materialize
 from epiframe.tables import read_table
 
 COUNTS = ["confirmed_count", "suspected_count", "cured_count", "dead_count"]
@@ -146,10 +147,10 @@ def regional_dashboard(stats: DataFrame, info: DataFrame, cities: DataFrame,
                        days: int = 30, top_by: str = "confirmed_count") -> DataFrame:
     """Every regional dashboard view in one job, one JSON row per view item.
 
-    The latest-date province slice (one date of the province table) feeds the
-    map and ranking views; it is small, so each view recomputes it rather
-    than holding a cache beyond the job.
+    Every province view needs the last ``days`` days at most. They are written
+    once, so the province table is read for them and for its latest date only.
     """
+    stats = materialize(within_days_of_max(stats, "stat_date", days))
     latest_rows = province_stats_latest(stats, info)
     views = [
         ("summary", national_summary(stats), None),

@@ -124,11 +124,15 @@ def compact_store(spark: SparkSession, store: str) -> str | None:
     which table reads skip and reject reports include. Rejects are carried over
     unchanged. The base is written to a new
     ``compacted/upto=N`` folder; nothing is overwritten or removed, and
-    readers switch to it once its write has committed.
+    readers switch to it once its write has committed. Without new batches the
+    present base stays as it is.
     """
     rows, last = _committed_records(spark, store)
     if rows is None:
         return None
+    path = f"{store}/compacted/upto={last}"
+    if last in versions(spark, f"{store}/compacted", "upto="):
+        return path
     rows = rows.dropDuplicates(["partition", "offset", "position", "table_name"])
     parts = [rows.filter(F.col("outcome").isNotNull())]
     for table in schemas.STORED_TABLES:
@@ -142,7 +146,6 @@ def compact_store(spark: SparkSession, store: str) -> str | None:
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    path = f"{store}/compacted/upto={last}"
     out.write.mode("overwrite").partitionBy("table_name").parquet(path)
     return path
 
@@ -209,3 +212,28 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def store_report(spark: SparkSession, store: str, country: DataFrame) -> DataFrame:
+    """Per table its row count, the sum of its main measure and its rejects.
+
+    One more row, with a NULL table name, counts the rejected messages that
+    name no table.
+    """
+    parts = [spark.range(1).select(F.lit(None).cast("string").alias("table_name"),
+                                   F.lit(0).cast("bigint").alias("row_count"),
+                                   F.lit(None).cast("decimal(38,0)").alias("total"))]
+    for name, df in stored_tables(spark, store, country).items():
+        measure = next(c for c in ("cases", "doses", "latest_population") if c in df.columns)
+        total = F.sum(F.col(measure).cast("decimal(38,0)")).cast("decimal(38,0)")
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"), total.alias("total"))
+                     .select(F.lit(name).alias("table_name"), "row_count", "total"))
+    tables = parts[0]
+    for part in parts[1:]:
+        tables = tables.unionByName(part)
+    rejects = (stream_rejects(spark, store, country)
+               .groupBy(F.col("table_name").alias("rejected_from"))
+               .agg(F.count(F.lit(1)).alias("rejects")))
+    return (tables.join(rejects, F.col("table_name").eqNullSafe(F.col("rejected_from")), "left")
+            .select("table_name", "row_count", "total",
+                    F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects")))

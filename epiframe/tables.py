@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from epiframe import schemas
@@ -70,26 +72,32 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "errorifexists"
     return path
 
 
-def versions(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
-    """Numbers N of the committed ``<prefix>N`` sub-folders of ``folder``
-    (``_SUCCESS`` present), ascending. Only folder names are listed."""
+def _committed(spark: SparkSession, folder: str, prefix: str) -> Iterator[int]:
+    """Numbers N of the committed ``<prefix>N`` sub-folders, greatest first.
+    Each folder is looked into only when the caller asks for the next number."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+        return
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    for n in sorted((int(name[len(prefix):]) for name in names if name.startswith(prefix)),
+                    reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(path, f"{prefix}{n}/_SUCCESS")):
+            yield n
+
+
+def versions(spark: SparkSession, folder: str, prefix: str = "batch_id=") -> list[int]:
+    """Numbers N of the committed ``<prefix>N`` sub-folders of ``folder``
+    (``_SUCCESS`` present), ascending."""
+    return sorted(_committed(spark, folder, prefix))
 
 
 def latest_version(spark: SparkSession, folder: str, below: int | None = None,
                    prefix: str = "batch_id=") -> str | None:
     """Path of the committed ``<prefix>N`` folder with the greatest N (N <
     ``below`` when given), or None. Older versions are never read."""
-    found = [n for n in versions(spark, folder, prefix) if below is None or n < below]
-    return f"{folder.rstrip('/')}/{prefix}{found[-1]}" if found else None
+    for n in _committed(spark, folder, prefix):
+        if below is None or n < below:
+            return f"{folder.rstrip('/')}/{prefix}{n}"
+    return None

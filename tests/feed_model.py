@@ -260,3 +260,105 @@ def tables(root):
         elif table == "continent_stats":
             out.setdefault(table, []).append((at, key["code"], *[values[n] for n in CONTINENT_COUNTERS]))
     return out
+
+
+# ------------------------------------------------- jobs on single feed types
+
+FEED_ATTRS = [("str", "country"), ("str", "countryInfo", "iso3"), ("int", "countryInfo", "_id"),
+              ("num", "countryInfo", "lat"), ("num", "countryInfo", "long"), ("str", "continent"),
+              ("str", "countryInfo", "flag"), ("int", "population")]
+DISPLAY = [("str", "country"), ("str", "continent"), ("num", "countryInfo", "lat"),
+           ("num", "countryInfo", "long"), ("str", "countryInfo", "flag")]
+RATES = [("num", n) for n in ("casesPerOneMillion", "deathsPerOneMillion", "testsPerOneMillion")]
+
+
+def pick(rec, kind, *path):
+    """The value at ``path`` if it has the right JSON type, else None."""
+    for name in path:
+        rec = rec.get(name) if isinstance(rec, dict) else None
+    if rec is None or not kind_ok(rec, kind):
+        return None
+    return float(rec) if kind == "num" else rec
+
+
+def picks(rec, fields):
+    return tuple(pick(rec, *f) for f in fields)
+
+
+def ints(names):
+    return [("int", n) for n in names]
+
+
+def objects(root, table):
+    """(partition, offset, position, ts, record) of object records in write order."""
+    rows = [(p, o, pos, ts, rec) for t, p, o, pos, ts, rec in records(root)[0]
+            if t == table and isinstance(rec, dict)]
+    return sorted(rows, key=lambda r: (r[3], *r[:3]))
+
+
+def coded(root):
+    """Country snapshot records with a code, as (place, ts, code, record)."""
+    for p, o, pos, ts, rec in objects(root, "realtime_country_stats"):
+        code = pick(rec, "str", "countryInfo", "iso2")
+        if code:
+            yield (p, o, pos), ts, code, rec
+
+
+def stored_rows(root, name):
+    """Stored rows as tuples, times without a zone."""
+    return [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in r.values())
+            for r in load(root, name)]
+
+
+def country_dim_extract(root):
+    return [(*place, code, *picks(rec, FEED_ATTRS)) for place, _, code, rec in coded(root)]
+
+
+def country_snapshot_flatten(root):
+    return [(*place, collected_at(ts), code, *picks(rec, ints(SNAPSHOT_COUNTERS) + DISPLAY))
+            for place, ts, code, rec in coded(root)]
+
+
+def global_snapshot_flatten(root):
+    return [(p, o, collected_at(ts), *picks(rec, ints(GLOBAL_COUNTERS) + RATES))
+            for p, o, _, ts, rec in objects(root, "realtime_global_stats")]
+
+
+def continent_snapshot_flatten(root):
+    return [(p, o, pos, collected_at(ts), pick(rec, "str", "continent"),
+             *picks(rec, ints(CONTINENT_COUNTERS)))
+            for p, o, pos, ts, rec in objects(root, "continent_stats")]
+
+
+def dim_upsert(root):
+    country = {r[0]: r for r in stored_rows(root, "country")}
+    for _, _, code, rec in coded(root):
+        country[code] = (code, *picks(rec, FEED_ATTRS))
+    return list(country.values())
+
+
+def snapshot_append(root):
+    stored = set(stored_rows(root, "realtime_country_stats"))
+    taken = {r[:2] for r in stored}
+    return list(stored) + [r for r in tables(root)["realtime_country_stats"] if r[:2] not in taken]
+
+
+def daily_replace(root):
+    new = tables(root)["daily_country_history"]
+    replaced = {r[:2] for r in new}
+    return new + [r for r in stored_rows(root, "daily_country_history") if r[:2] not in replaced]
+
+
+def fk_split(root):
+    known = {r[0] for r in stored_rows(root, "country")}
+    return [(*place, code, code not in known) for place, _, code, _ in coded(root)]
+
+
+def source_fallback(root):
+    known = {r[0] for r in stored_rows(root, "country")}
+    fed = {code: (code, *picks(rec, ints(["cases", "deaths"])), "feed")
+           for _, _, code, rec in coded(root)}
+    names = ["country_code", "cases", "deaths"]
+    stored = {r["country_code"]: (*[r[n] for n in names], "db") for r in sorted(
+        load(root, "realtime_country_stats"), key=lambda r: r["collected_at"])}
+    return [row for code, row in (fed | stored).items() if code in known]

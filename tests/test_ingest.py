@@ -79,6 +79,18 @@ def test_decode_and_route(spark, scale):
         assert r.table_name == table and json.loads(r.record) == rec
 
 
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job", [
+    "country_dim_extract", "country_snapshot_flatten", "global_snapshot_flatten",
+    "continent_snapshot_flatten", "dim_upsert", "snapshot_append", "daily_replace", "fk_split",
+    "source_fallback"])
+def test_jobs_match_the_model(spark, scale, job):
+    root = data_dir(scale)
+    want = sorted(getattr(M, job)(root), key=repr)
+    assert want
+    assert _rows(getattr(I, f"{job}_job")(spark, root)) == want
+
+
 def _topic(spark, envelopes):
     """A landed topic from (partition, offset, value) triples, made up for the test."""
     rows = [(p, o, dt.datetime(2021, 1, 1), v if isinstance(v, str) else json.dumps(v))
