@@ -11,10 +11,14 @@ import random
 import re
 from html import unescape
 
-HIDDEN = "script|style|head|noscript|template|svg|iframe|object|textarea|select"
+HIDDEN = "script|style|noscript|template|svg|iframe|object|textarea|select"
+REST = r"""(?:"[^"]*"|'[^']*'|[^'">])*"""
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
+    # only <svg/> may close itself; names such as svg-icon are elements of their own
+    rf"<!--.*?(?:-->|\Z)|<svg(?![\w:-]){REST}/>"
+    rf"|<(?P<hidden>{HIDDEN})(?![\w:-])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"|<title(?![\w:-])[^>]*>.*?(?:</title\s*>|(?=</head\s*>)|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>{REST})>"
     r"|<[!?/][^>]*>", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 NAME_PARTS = re.compile(r"[a-z]+")
@@ -23,6 +27,8 @@ BLOCK_TAGS = set("""address article aside blockquote body caption dd details dia
     fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta source track wbr".split())
+#: Its tags may be left out, and all that belongs in it is void or hidden by itself.
+HEAD = "head"
 #: Elements that end when a sibling of the same kind begins.
 SELF_ENDING = {"p", "li", "td", "th", "tr", "dt", "dd"}
 
@@ -57,7 +63,7 @@ def split_blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             end_block()
         elif tag == "br":
             parts.append(" ")
-        if not tag or tag in VOID_TAGS:
+        if not tag or tag == HEAD or tag in VOID_TAGS:
             continue
         if token["close"]:
             place = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)

@@ -233,6 +233,16 @@ def test_main_text_of_unseen_pages(spark):
     assert all(got[i].text == "" for i in (900, 901, 902))
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>T</title><body>", "<head><title>T</title>", "<title>A <body> T</title>",
+    "<head><meta charset=utf-8><style>b{}</style></head><body>", "<head><title>T</head><body>",
+    '<svg class="icon"/>', "<svg/>", '<svg data-a="b>c" />', "<svg><text>T</text></svg>",
+    '<svg-icon name="a"></svg-icon>', "<select-menu></select-menu>"])
+def test_text_after_an_open_head_or_an_empty_drawing_is_kept(before):
+    page = before + "<p>First.<p>Second.<svg><path/></svg>"
+    assert [text for _, text, _ in html_blocks.split_blocks(page)] == ["First.", "Second."]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, quality int")
