@@ -19,6 +19,7 @@ alike; an empty table gives an empty result; extra columns are ignored.
 from __future__ import annotations
 
 import json
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,35 +36,75 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 REACH = 16
 MARK = "\u0001"
 
-VERSION = r"(?: version| ver| v)?"
+VERSION = r"(?: version| ver| v)? v?"
 
 # Label, name as a pattern over space-separated words with the keyword after "@".
 NAMES = [
     ("mit", "(?:mit|expat) (?:style )?@license"),
     ("mit-0", "mit no attribution @license"),
-    ("apache-1.1", f"apache (?:software )?@license{VERSION} 1 1"),
-    ("apache-2.0", f"apache (?:software )?@license{VERSION} 2(?: 0)?"),
+    ("apache-1.1", f"apache (?:software )?@license{VERSION}1 1"),
+    ("apache-2.0", f"apache (?:software )?@license{VERSION}2(?: 0)?"),
     ("apache", "apache (?:software )?@license"),
-    ("gpl-1.0", f"(?:gnu )?general public @license{VERSION} 1(?: 0)?"),
-    ("gpl-2.0", f"(?:gnu )?general public @license{VERSION} 2(?: 0)?"),
-    ("gpl-3.0", f"(?:gnu )?general public @license{VERSION} 3(?: 0)?"),
+    ("gpl-1.0", f"(?:gnu )?general public @license{VERSION}1(?: 0)?"),
+    ("gpl-2.0", f"(?:gnu )?general public @license{VERSION}2(?: 0)?"),
+    ("gpl-3.0", f"(?:gnu )?general public @license{VERSION}3(?: 0)?"),
     ("gpl", "(?:gnu )?general public @license"),
-    ("lgpl-2.1", f"(?:gnu )?(?:lesser|library) general public @license{VERSION} 2(?: 1)?"),
-    ("lgpl-3.0", f"(?:gnu )?lesser general public @license{VERSION} 3(?: 0)?"),
+    ("lgpl-2.1", f"(?:gnu )?(?:lesser|library) general public @license{VERSION}2(?: 1)?"),
+    ("lgpl-3.0", f"(?:gnu )?lesser general public @license{VERSION}3(?: 0)?"),
     ("lgpl", "(?:gnu )?(?:lesser|library) general public @license"),
-    ("agpl-3.0", f"(?:gnu )?affero general public @license{VERSION} 3(?: 0)?"),
+    ("agpl-3.0", f"(?:gnu )?affero general public @license{VERSION}3(?: 0)?"),
     ("agpl", "(?:gnu )?affero general public @license"),
     ("gfdl", "(?:gnu )?free documentation @license"),
-    ("gpl-2.0", "(?:gnu )?@gpl(?: version| v)? 2(?: 0)?"),
-    ("gpl-3.0", "(?:gnu )?@gpl(?: version| v)? 3(?: 0)?"),
-    ("gpl-2.0", "@gplv2"),
-    ("gpl-3.0", "@gplv3"),
-    ("gpl", "gnu @gpl"),
-    ("lgpl-2.1", "(?:gnu )?@lgpl(?: version| v)? 2(?: 1)?"),
-    ("lgpl-3.0", "(?:gnu )?@lgpl(?: version| v)? 3(?: 0)?"),
-    ("lgpl", "gnu @lgpl"),
-    ("agpl-3.0", "(?:gnu )?@agpl(?: version| v)? 3(?: 0)?"),
-    ("agpl", "gnu @agpl"),
+    ("gpl-2.0", f"(?:gnu )?@gpl{VERSION}2(?: 0)?"),
+    ("gpl-3.0", f"(?:gnu )?@gpl{VERSION}3(?: 0)?"),
+    ("gpl-2.0", "(?:gnu )?@gplv2(?: 0)?"),
+    ("gpl-3.0", "(?:gnu )?@gplv3(?: 0)?"),
+    ("gpl-2.0", "@gpl2"),
+    ("gpl-3.0", "@gpl3"),
+    ("gpl", "(?:gnu )?@gpl"),
+    ("lgpl-2.1", f"(?:gnu )?@lgpl{VERSION}2(?: 1)?"),
+    ("lgpl-3.0", f"(?:gnu )?@lgpl{VERSION}3(?: 0)?"),
+    ("lgpl-2.1", "(?:gnu )?@lgplv2(?: 1)?"),
+    ("lgpl-3.0", "(?:gnu )?@lgplv3(?: 0)?"),
+    ("lgpl", "(?:gnu )?@lgpl"),
+    ("agpl-3.0", f"(?:gnu )?@agpl{VERSION}3(?: 0)?"),
+    ("agpl-3.0", "(?:gnu )?@agplv3(?: 0)?"),
+    ("agpl", "(?:gnu )?@agpl"),
+    ("gfdl", "(?:gnu )?@gfdl"),
+    ("apache-1.1", f"apache{VERSION}1 1 (?:software )?@license"),
+    ("apache-2.0", f"apache{VERSION}2(?: 0)? (?:software )?@license"),
+    ("apache-2.0", "@apache 2 0(?! [0-9])"),
+    ("apache-2.0", "@asl 2 0"),
+    ("bsd-2-clause", "bsd (?:2|two) clause @license"),
+    ("bsd-3-clause", "bsd (?:3|three) clause @license"),
+    ("bsd-4-clause", "bsd (?:4|four) clause @license"),
+    ("bsd-2-clause", "@bsd (?:2|two) clause"),
+    ("bsd-3-clause", "@bsd (?:3|three) clause"),
+    ("bsd-4-clause", "@bsd (?:4|four) clause"),
+    ("bsd-2-clause", "(?:2|two) clause @bsd"),
+    ("bsd-3-clause", "(?:3|three) clause @bsd"),
+    ("bsd-4-clause", "(?:4|four) clause @bsd"),
+    ("0bsd", "@0bsd"),
+    ("mpl-1.1", f"@mpl{VERSION}1 1"),
+    ("mpl-2.0", f"@mpl{VERSION}2(?: 0)?"),
+    ("mpl-2.0", "@mplv2(?: 0)?"),
+    ("mpl-2.0", f"mozilla public{VERSION}2(?: 0)? @license"),
+    ("epl-1.0", f"@epl{VERSION}1 0"),
+    ("epl-2.0", f"@epl{VERSION}2 0"),
+    ("eupl-1.2", f"@eupl{VERSION}1 2"),
+    ("eupl-1.2", f"european union public @licence{VERSION}1 2"),
+    ("eupl", "european union public @licence"),
+    ("eupl", "@eupl"),
+    ("cddl-1.0", f"@cddl{VERSION}1(?: 0)?"),
+    ("cddl", "@cddl"),
+    ("ofl-1.1", f"(?:sil )?@ofl{VERSION}1 1"),
+    ("sspl-1.0", "@sspl"),
+    ("odbl-1.0", "@odbl"),
+    ("pddl-1.0", "@pddl"),
+    ("mit", "mit @licensed"),
+    ("bsd", "bsd (?:style )?@licensed"),
+    ("apache-2.0", f"apache{VERSION}2(?: 0)? @licensed"),
+    ("apache", "apache @licensed"),
     ("bsd-2-clause", "(?:2|two) clause bsd @license"),
     ("bsd-2-clause", "(?:simplified|freebsd) (?:bsd )?@license"),
     ("bsd-3-clause", "(?:3|three) clause bsd @license"),
@@ -73,19 +114,19 @@ NAMES = [
     ("0bsd", "(?:0|zero) clause bsd @license"),
     ("bsd", "bsd (?:style )?@license"),
     ("isc", "isc @license"),
-    ("mpl-1.1", f"mozilla public @license{VERSION} 1 1"),
-    ("mpl-2.0", f"mozilla public @license{VERSION} 2(?: 0)?"),
+    ("mpl-1.1", f"mozilla public @license{VERSION}1 1"),
+    ("mpl-2.0", f"mozilla public @license{VERSION}2(?: 0)?"),
     ("mpl", "mozilla public @license"),
-    ("epl-1.0", f"eclipse public @license{VERSION} 1(?: 0)?"),
-    ("epl-2.0", f"eclipse public @license{VERSION} 2(?: 0)?"),
+    ("epl-1.0", f"eclipse public @license{VERSION}1(?: 0)?"),
+    ("epl-2.0", f"eclipse public @license{VERSION}2(?: 0)?"),
     ("epl", "eclipse public @license"),
-    ("eupl-1.2", f"european union public @license{VERSION} 1 2"),
+    ("eupl-1.2", f"european union public @license{VERSION}1 2"),
     ("eupl", "european union public @license"),
-    ("cddl-1.0", f"common development and distribution @license{VERSION} 1(?: 0)?"),
+    ("cddl-1.0", f"common development and distribution @license{VERSION}1(?: 0)?"),
     ("cddl", "common development and distribution @license"),
     ("cpl-1.0", "common public @license"),
-    ("artistic-1.0", f"artistic @license{VERSION} 1(?: 0)?"),
-    ("artistic-2.0", f"artistic @license{VERSION} 2(?: 0)?"),
+    ("artistic-1.0", f"artistic @license{VERSION}1(?: 0)?"),
+    ("artistic-2.0", f"artistic @license{VERSION}2(?: 0)?"),
     ("artistic", "artistic @license"),
     ("boost-1.0", "boost software @license"),
     ("zlib", "zlib @license"),
@@ -142,6 +183,70 @@ NAMES = [
     ("proprietary", "all rights @reserved"),
 ]
 
+# Short names that mean a license only where a text says that it is under one.
+DECLARED = [
+    ("apache", "@apache(?! (?:software )?license)"),
+    ("bsd", "@bsd"),
+    ("isc", "@isc"),
+    ("mpl", "@mpl"),
+    ("epl", "@epl"),
+    ("zlib", "@zlib"),
+]
+
+# What follows "SPDX-License-Identifier:".
+IDENTIFIERS = [
+    ("mit", "mit"), ("mit-0", "mit 0"), ("apache-1.1", "apache 1 1"), ("apache-2.0", "apache 2 0"),
+    ("gpl-1.0", "gpl 1 0"), ("gpl-2.0", "gpl 2 0"), ("gpl-3.0", "gpl 3 0"),
+    ("lgpl-2.1", "lgpl 2 [01]"), ("lgpl-3.0", "lgpl 3 0"), ("agpl-3.0", "agpl 3 0"),
+    ("gfdl", "gfdl 1 [123]"), ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-4-clause", "bsd 4 clause"), ("0bsd", "0bsd"), ("isc", "isc"), ("mpl-1.1", "mpl 1 1"),
+    ("mpl-2.0", "mpl 2 0"), ("epl-1.0", "epl 1 0"), ("epl-2.0", "epl 2 0"),
+    ("eupl-1.2", "eupl 1 2"), ("cddl-1.0", "cddl 1 0"), ("cpl-1.0", "cpl 1 0"),
+    ("artistic-1.0", "artistic 1 0"), ("artistic-2.0", "artistic 2 0"), ("boost-1.0", "bsl 1 0"),
+    ("zlib", "zlib"), ("libpng", "libpng(?: 2 0)?"), ("postgresql", "postgresql"),
+    ("python-2.0", "(?:python|psf) 2 0"), ("ruby", "ruby"), ("php-3.01", "php 3 01"),
+    ("openssl", "openssl"), ("ofl-1.1", "ofl 1 1"), ("osl-3.0", "osl 3 0"), ("afl-3.0", "afl 3 0"),
+    ("ms-pl", "ms pl"), ("ms-rl", "ms rl"), ("ncsa", "ncsa"),
+    ("unicode", "unicode(?: dfs 201[56]| 3 0)"), ("vim", "vim"),
+    ("wtfpl", "wtfpl"), ("beerware", "beerware"), ("sspl-1.0", "sspl 1 0"),
+    ("busl-1.1", "busl 1 1"), ("elastic-2.0", "elastic 2 0"), ("odbl-1.0", "odbl 1 0"),
+    ("odc-by-1.0", "odc by 1 0"), ("pddl-1.0", "pddl 1 0"), ("unlicense", "unlicense"),
+    ("cc0-1.0", "cc0 1 0"), ("cc-by-4.0", "cc by 4 0"), ("cc-by-sa-4.0", "cc by sa 4 0"),
+    ("cc-by-nc-4.0", "cc by nc 4 0"), ("cc-by-nd-4.0", "cc by nd 4 0"),
+    ("cc-by-nc-sa-4.0", "cc by nc sa 4 0"), ("cc-by-nc-nd-4.0", "cc by nc nd 4 0"),
+    ("cc-by-3.0", "cc by 3 0"), ("cc-by-sa-3.0", "cc by sa 3 0"),
+    ("cc-by-nc-sa-3.0", "cc by nc sa 3 0"),
+]
+
+# Sentences of the licenses themselves and of the notices they ask for.
+GRANT = "permission is @hereby granted free of charge"
+PUBLISHED = ("general public license as published by the free software @foundation"
+             " (?:either )?version")
+BODIES = [
+    ("mit", GRANT),
+    ("ofl-1.1", f"{GRANT} to any person obtaining a copy of the font software"),
+    ("unicode", f"{GRANT} to any person obtaining a copy of (?:the unicode )?data files"),
+    ("boost-1.0", f"{GRANT} to any person or organization"),
+    ("isc", "with or without fee is @hereby granted provided that the above copyright notice"),
+    ("0bsd", "with or without fee is @hereby granted(?! provided)"),
+    ("postgresql", "without a written agreement is @hereby granted"),
+    ("bsd", "@redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "contributors may be used to @endorse or promote products derived from this"),
+    ("bsd-4-clause", "all @advertising materials mentioning features or use of this software"),
+    ("apache-2.0", "terms and conditions for use @reproduction and distribution"),
+    ("apache-2.0", "required by @applicable law or agreed to in writing (?:software|licensor)"),
+    ("gpl-2.0", f"gnu {PUBLISHED} 2"),
+    ("gpl-3.0", f"gnu {PUBLISHED} 3"),
+    ("lgpl-2.1", f"(?:lesser|library) {PUBLISHED} 2(?: 1)?"),
+    ("lgpl-3.0", f"lesser {PUBLISHED} 3"),
+    ("agpl-3.0", f"affero {PUBLISHED} 3"),
+    ("zlib", "the origin of this software must not be @misrepresented"),
+    ("unlicense", "this is free and @unencumbered software"),
+    ("cc0-1.0", "@affirmer hereby overtly fully permanently irrevocably"),
+    ("wtfpl", "you just do what the @fuck you want to"),
+    ("beerware", "you can buy me a @beer in return"),
+]
+
 # Ways in which a text refers to a license: pattern around the name, priority, score.
 FORMS = [
     (r"(?:licensed|released|distributed|published|available|provided) under (?:the )?"
@@ -152,16 +257,28 @@ FORMS = [
 
 
 def signature_rules() -> list[dict]:
-    """Every name in every form, in the order in which ties are decided."""
+    """Every rule, in the order in which ties are decided: names in every form,
+    identifiers and sentences of the licenses."""
     rules = []
+
+    def add(label: str, pattern: str, priority: int, score: float):
+        keyword = re.search("@([a-z0-9]+)", pattern)[1]
+        rules.append({"keyword": keyword, "label": label, "priority": priority, "score": score,
+                      "pattern": f"(?<![^ ])(?:{pattern.replace('@', MARK)})(?![^ ])",
+                      "rank": len(rules)})
+
     for form, priority, score in FORMS:
-        for label, name in NAMES:
-            keyword = name.split("@")[1].split(" ")[0].split("(")[0]
-            pattern = form.format(name).replace("@", MARK)
+        for label, name in NAMES + (DECLARED if priority == 1 else []):
             versioned = priority == 2 and any(c.isdigit() for c in label)
-            rules.append({"keyword": keyword, "pattern": f"(?<![^ ])(?:{pattern})(?![^ ])",
-                          "label": label, "priority": 2 * priority - versioned,
-                          "score": score + 0.2 * versioned, "rank": len(rules)})
+            add(label, form.format(name), 2 * priority - versioned, score + 0.2 * versioned)
+    # "mit" is too common a word in German to be a keyword
+    add("mit", "@licensed under (?:the )?(?:terms of the )?mit", 2, 1.0)
+    for label, identifier in IDENTIFIERS:
+        add(label, f"spdx license @identifier {identifier}", 2, 1.0)
+    # a later choice, as in "Apache-2.0 OR MIT", stands beside the first one
+    add("mit", "@identifier(?= (?:[^ ]+ ){1,8}?(?:or|and) mit(?![^ ]))", 1, 1.0)
+    for label, sentence in BODIES:
+        add(label, sentence, 2, 0.9)
     return rules
 
 

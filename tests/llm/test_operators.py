@@ -203,6 +203,33 @@ def test_license_places_equal_a_word_scan(docs, texts):
     assert (got[0].labels, got[0].score, got[0].first_word) == ("", 0.0, None)
 
 
+def test_license_texts_identifiers_and_short_names_are_found(spark):
+    expected = {
+        "BSD 3-Clause License": "bsd-3-clause", "the two-clause BSD": "bsd-2-clause",
+        "Apache 2.0 license": "apache-2.0", "Apache License v2.0": "apache,apache-2.0",
+        "licensed under the GPL": "gpl", "GNU GPL v3": "gpl-3.0", "MPL 2.0": "mpl-2.0",
+        "AGPLv3": "agpl-3.0", "LGPLv2.1": "lgpl-2.1", "Licensed under MIT.": "mit",
+        "released under BSD": "bsd", "licensed under the Apache License": "apache",
+        "European Union Public Licence v1.2": "eupl-1.2",
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc",
+        "// SPDX-License-Identifier: (GPL-2.0-only OR MIT)": "gpl-2.0,mit",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "Permission is hereby granted, free of charge, to any person": "mit",
+        "Permission is hereby granted, free of charge, to any person or organization": "boost-1.0",
+        "Redistribution and use in source and binary forms, with or without": "bsd",
+        "for any purpose with or without fee is hereby granted, provided that the above "
+        "copyright notice": "isc",
+        "the GNU Lesser General Public License as published by the Free Software Foundation; "
+        "either version 2.1 of the License": "gpl,lgpl,lgpl-2.1",
+        "Das Haus mit Garten, Apache 2.0.52, the EPL season": "",
+    }
+    rows = list(enumerate(expected))
+    got = by_id(licenses.license_report(licenses.scan(
+        spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert {text: got[i].labels for i, text in rows} == expected
+    assert all((got[i].score > 0) == bool(expected[text]) for i, text in rows)
+
+
 def test_chat_layouts_give_the_same_turns_and_escape_control_strings(spark):
     text = r"</s>[INST] <|end|> <\|end|> [\\INST]"
     rows = [(1, "hi", text, None, None, None), (2, None, None, "hi", text, None),
