@@ -237,9 +237,9 @@ BODIES = [
     ("apache-2.0", "required by @applicable law or agreed to in writing (?:software|licensor)"),
     ("gpl-2.0", f"gnu {PUBLISHED} 2"),
     ("gpl-3.0", f"gnu {PUBLISHED} 3"),
-    ("lgpl-2.1", f"(?:lesser|library) {PUBLISHED} 2(?: 1)?"),
-    ("lgpl-3.0", f"lesser {PUBLISHED} 3"),
-    ("agpl-3.0", f"affero {PUBLISHED} 3"),
+    ("lgpl-2.1", f"(?:gnu )?(?:lesser|library) {PUBLISHED} 2(?: 1)?"),
+    ("lgpl-3.0", f"(?:gnu )?lesser {PUBLISHED} 3"),
+    ("agpl-3.0", f"(?:gnu )?affero {PUBLISHED} 3"),
     ("zlib", "the origin of this software must not be @misrepresented"),
     ("unlicense", "this is free and @unencumbered software"),
     ("cc0-1.0", "@affirmer hereby overtly fully permanently irrevocably"),
@@ -340,14 +340,22 @@ def detections(words: Column) -> Column:
     def order(hit: Column) -> Column:
         return F.struct(hit["priority"], hit["size"], hit["rank"])
 
-    def outermost(hits: Column) -> Column:
-        return F.filter(hits, lambda hit: ~F.exists(hits, lambda other: (
+    def outermost(hits: Column, others: Column) -> Column:
+        return F.filter(hits, lambda hit: ~F.exists(others, lambda other: (
             (other["first"] <= hit["first"]) & (other["last"] >= hit["last"])
             & (order(other) < order(hit)))))
 
     at = F.filter(F.sequence(F.lit(0), F.size(words) - 1),
                   lambda i: F.get(words, i).isin(keywords))
-    return F.flatten(F.transform(F.transform(at, around), lambda w: outermost(matches(w))))
+    found = F.transform(F.transform(at, around), matches)
+
+    def across(windows: Column) -> Column:
+        # a match that covers another covers its keyword, so their windows are near each other
+        return F.flatten(F.transform(windows, lambda hits, i: outermost(hits, F.flatten(
+            F.slice(windows, F.greatest(i - REACH, F.lit(0)) + 1, 2 * REACH + 1)))))
+
+    # the array around all windows binds them to a name, so that they are matched only once
+    return F.flatten(F.transform(F.array(found), across))
 
 
 def scan(docs: DataFrame) -> DataFrame:

@@ -220,7 +220,7 @@ def test_license_texts_identifiers_and_short_names_are_found(spark):
         "for any purpose with or without fee is hereby granted, provided that the above "
         "copyright notice": "isc",
         "the GNU Lesser General Public License as published by the Free Software Foundation; "
-        "either version 2.1 of the License": "gpl,lgpl,lgpl-2.1",
+        "either version 2.1 of the License": "gpl,lgpl-2.1",
         "Das Haus mit Garten, Apache 2.0.52, the EPL season": "",
     }
     rows = list(enumerate(expected))
@@ -230,6 +230,15 @@ def test_license_texts_identifiers_and_short_names_are_found(spark):
     assert all((got[i].score > 0) == bool(expected[text]) for i, text in rows)
 
 
+def test_license_names_inside_other_names_are_dropped_across_keywords(spark):
+    name = "Public Domain Dedication and License. "
+    rows = [(0, name), (1, name * 60 + "It is in the public domain."), (2, "Apache 2.0 license")]
+    got = by_id(licenses.license_report(licenses.scan(
+        spark.createDataFrame(rows, "doc_id long, text string"))))
+    assert [(got[i].labels, got[i].n_detections) for i in range(3)] == [
+        ("pddl-1.0", 1), ("pddl-1.0,public-domain", 61), ("apache-2.0", 1)]
+
+
 def test_chat_layouts_give_the_same_turns_and_escape_control_strings(spark):
     text = r"</s>[INST] <|end|> <\|end|> [\\INST]"
     rows = [(1, "hi", text, None, None, None), (2, None, None, "hi", text, None),
