@@ -13,10 +13,11 @@ each turn how many characters stand before its text, how long the text is, and
 whether the loss is taken over it (assistant turns only).
 
 All of it is Spark SQL expressions. Missing roles and texts count as empty.
-Records of an unknown layout give no turns and an empty text. Turns of a
+Records of an unknown layout give no turns and an empty text, and are marked by
+``known`` being false. Fields that no layout names are ignored. Turns of a
 conversation stored as rows are ordered by turn, then role and text, so ties
 and repeated rows have one order; all are kept. A conversation is one output
-row, so its turns are brought together. Extra columns are ignored.
+row, so its turns are brought together.
 """
 
 from __future__ import annotations
@@ -34,38 +35,40 @@ CONTROL_AFTER = {"<": r"\|[A-Za-z_]+\|>|/?s>|</?SYS>>", r"\[": r"/?INST\]"}
 #: Roles under the names used by some layouts.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
-#: Layouts: the fields a record fills, and for each turn its role and fields
-#: (joined by an empty line), or the list with the names of role and text.
-LAYOUTS = [
-    ({"prompt", "response"}, [("user", ["prompt"]), ("assistant", ["response"])]),
-    ({"prompt", "completion"}, [("user", ["prompt"]), ("assistant", ["completion"])]),
-    ({"question", "answer"}, [("user", ["question"]), ("assistant", ["answer"])]),
-    ({"instruction", "output"}, [("user", ["instruction"]), ("assistant", ["output"])]),
-    ({"instruction", "input", "output"},
-     [("user", ["instruction", "input"]), ("assistant", ["output"])]),
-    ({"system", "prompt", "response"},
-     [("system", ["system"]), ("user", ["prompt"]), ("assistant", ["response"])]),
-    ({"messages[].role", "messages[].content"}, ("messages", "role", "content")),
-    ({"turns[].turn", "turns[].role", "turns[].text"}, ("turns", "role", "text")),
-    ({"conversations[].from", "conversations[].value"}, ("conversations", "from", "value")),
-]
+#: Fields that ask (joined by an empty line) and fields that answer, in any pairing.
+ASKING = [["prompt"], ["question"], ["instruction"], ["input"], ["instruction", "input"]]
+ANSWERING = ["response", "completion", "answer", "output"]
+
+#: Lists of messages, with the names of role and text; other fields may stand beside them.
+LISTS = [("messages", "role", "content"), ("messages", "from", "value"),
+         ("conversations", "from", "value"), ("conversations", "role", "content"),
+         ("turns", "role", "text")]
+
+#: Layouts: the fields a record fills, and its turns as role and fields, or as a list.
+LAYOUTS = [({*asking, answering}, [("user", asking), ("assistant", [answering])])
+           for asking in ASKING for answering in ANSWERING]
+LAYOUTS += [({f"{column}[].{role}", f"{column}[].{text}"}, [(column, role, text)])
+            for column, role, text in LISTS]
+LAYOUTS += [({"system", *paths}, [("system", ["system"]), *turns]) for paths, turns in LAYOUTS]
+KNOWN_PATHS = set().union(*(paths for paths, _ in LAYOUTS))
 
 
 def field_paths(field: T.StructField) -> list[str]:
-    """Paths of all leaves below a column, ``[]`` standing for list elements."""
+    """Paths of the leaves below a column that some layout knows, ``[]`` standing
+    for list elements."""
     def below(kind: T.DataType, path: str) -> list[str]:
         if isinstance(kind, T.ArrayType):
             return below(kind.elementType, f"{path}[]")
         if isinstance(kind, T.StructType):
             return [leaf for f in kind.fields for leaf in below(f.dataType, f"{path}.{f.name}")]
         return [path]
-    return below(field.dataType, field.name)
+    return [path for path in below(field.dataType, field.name) if path in KNOWN_PATHS]
 
 
 def fingerprint(records: DataFrame) -> Column:
     """Hash of the field paths that a record fills, in name order; only columns
     that some layout knows take part."""
-    known = {path.split("[")[0] for paths, _ in LAYOUTS for path in paths}
+    known = {path.split("[")[0] for path in KNOWN_PATHS}
     fields = sorted((f for f in records.schema.fields if f.name in known), key=lambda f: f.name)
     filled = [F.when(records[f.name].isNotNull(), ",".join(sorted(field_paths(f))))
               for f in fields]
@@ -73,8 +76,8 @@ def fingerprint(records: DataFrame) -> Column:
 
 
 def canonical_turns(records: DataFrame) -> Column:
-    """The record's turns as an array of (role, text)."""
-    chosen = F.array().cast("array<struct<role string, text string>>")
+    """The record's turns as an array of (role, text), null if no layout fits."""
+    chosen = F.lit(None).cast("array<struct<role string, text string>>")
     mark, empty = fingerprint(records), F.lit("")
 
     def turn(role: Column, text: Column) -> Column:
@@ -88,16 +91,14 @@ def canonical_turns(records: DataFrame) -> Column:
     def listed(column: str, role: str, text: str) -> Column:
         return F.transform(records[column], lambda item: turn(renamed(item[role]), item[text]))
 
+    present = {path for field in records.schema.fields for path in field_paths(field)}
     for paths, mapping in LAYOUTS:
-        if not {path.split("[")[0] for path in paths} <= set(records.columns):
+        if not paths <= present:
             continue
-        if isinstance(mapping, tuple):
-            if not paths <= {p for f in records.schema.fields for p in field_paths(f)}:
-                continue
-            turns = listed(*mapping)
-        else:
-            turns = F.array(*[turn(F.lit(role), F.concat_ws("\n\n", *[records[f] for f in fields]))
-                              for role, fields in mapping])
+        turns = F.concat(*[
+            listed(*part) if len(part) == 3 else
+            F.array(turn(F.lit(part[0]), F.concat_ws("\n\n", *[records[f] for f in part[1]])))
+            for part in mapping])
         # the columns' paths in name order, as in fingerprint()
         chosen = F.when(mark == F.xxhash64(F.lit(",".join(sorted(paths)))), turns).otherwise(chosen)
     return chosen
@@ -116,7 +117,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_records(records: DataFrame, key: str) -> DataFrame:
-    """``key``, ``formatted`` and ``mask`` for every record."""
+    """``key``, ``formatted``, ``mask`` and ``known`` for every record."""
     def written(turn: Column) -> Column:
         head = F.concat(F.lit(TURN), escape(turn["role"]), F.lit(TEXT))
         text = escape(turn["text"])
@@ -124,13 +125,15 @@ def format_records(records: DataFrame, key: str) -> DataFrame:
                         (turn["role"] == TRAINED_ROLE).alias("trained"))
 
     turns = records.select(key, F.transform(canonical_turns(records), written).alias("parts"))
+    parts = F.coalesce("parts", F.array())
     return turns.select(
         key,
-        F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["text"], F.lit(END))), "")
+        F.array_join(F.transform(parts, lambda p: F.concat(p["head"], p["text"], F.lit(END))), "")
         .alias("formatted"),
-        F.transform("parts", lambda p: F.struct(
+        F.transform(parts, lambda p: F.struct(
             F.length(p["head"]).alias("before"), F.length(p["text"]).alias("length"),
-            p["trained"].alias("trained"))).alias("mask"))
+            p["trained"].alias("trained"))).alias("mask"),
+        F.col("parts").isNotNull().alias("known"))
 
 
 def split_turns(formatted: Column) -> Column:

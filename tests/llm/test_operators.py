@@ -255,6 +255,25 @@ def test_chat_layouts_give_the_same_turns_and_escape_control_strings(spark):
     assert got[4].turns == [] and got[4].formatted == ""
 
 
+def test_chat_records_with_further_fields_keep_their_turns(spark):
+    # made-up turns
+    said = [("user", "hi", None), ("assistant", "yes", "bob")]
+    rows = [(1, None, None, None, said, None), (2, "be kind", "hi", "yes", None, None),
+            (3, "be kind", None, None, said, None), (4, None, None, None, None, said),
+            (5, None, "hi", "yes", said, None), (6, None, None, None, [], None)]
+    message = "array<struct<role string, content string, name string>>"
+    records = spark.createDataFrame(
+        rows, f"id int, system string, instruction string, output string, messages {message},"
+              f" conversations {message}")
+    done = chat_format.format_records(records, "id")
+    got = by_id(done.select("id", "known", chat_format.read_turns(done.formatted).alias("turns")),
+                "id")
+    turns, system = [("user", "hi"), ("assistant", "yes")], [("system", "be kind")]
+    assert {i: (row.known, [tuple(turn) for turn in row.turns]) for i, row in got.items()} == {
+        1: (True, turns), 2: (True, system + turns), 3: (True, system + turns), 4: (True, turns),
+        5: (False, []), 6: (True, [])}
+
+
 def test_main_text_of_unseen_pages(spark):
     draw = random.Random(77)
     pages = [html_blocks.practice_page(draw) for _ in range(150)]
