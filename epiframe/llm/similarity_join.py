@@ -19,8 +19,9 @@ directly or through others.
    edge per set leaves the task, so output grows with the sets, not the pairs.
 
 A pair of similarity ``s`` in a bucket split ``d`` times is found with a
-probability of ``1 - (1 - s ** d) ** RUNS``: at ``s = 0.8`` that is 0.99999 for
-``d = 1``, 0.9992 for 2 and 0.993 for 3.
+probability of ``1 - (1 - s ** d) ** RUNS``. ``RUNS`` follows from the ``RECALL``
+wanted at ``s = 0.8`` for the deepest split; pairs in smaller buckets and more
+similar ones are missed less often still.
 
 Texts of fewer than five words have one shingle, all their words. Texts without
 words (missing, empty or blank) are copies of each other. Repeated rows are
@@ -31,6 +32,7 @@ empty table gives an empty result; extra columns are ignored.
 from __future__ import annotations
 
 from hashlib import blake2b
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +45,11 @@ from epiframe.session import materialize
 from epiframe.tables import read_table
 
 SHINGLE_WORDS = 5
-RUNS = 7
+SIMILARITY = 0.8
+#: Least probability with which a linked pair is found, however large its buckets.
+RECALL = 0.999
 DEPTH = 3
+RUNS = ceil(log(1 - RECALL) / log(1 - SIMILARITY ** DEPTH))
 SPLIT = 64
 BLOCK = 1000
 #: Elements of the largest 0/1 matrix that a bucket is compared with at a time.

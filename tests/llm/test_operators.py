@@ -18,7 +18,7 @@ from epiframe.llm import (chat_format, context_tree, html_blocks, html_extract,
                           quality_classifier, quality_rules, similarity_join, text_search,
                           word_bpe)
 from epiframe.llm.components import components
-from epiframe.llm.text_stats import WORD
+from epiframe.llm.text_stats import WORD, Vocabulary
 
 BYTE_MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD_MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -109,6 +109,17 @@ def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in got.collect()} == {(0, 14)}
 
 
+def test_pairs_at_the_threshold_meet_after_the_deepest_split():
+    vocabulary, missed = Vocabulary(), 0
+    for i in range(5000):
+        words = [f"w{i}x{j}" for j in range(12)]  # 8 of 10 shingles are shared
+        one, other = (similarity_join.sampled(similarity_join.shingles(
+            " ".join([*words, last]), vocabulary)).reshape(-1, similarity_join.DEPTH)
+            for last in "ab")
+        missed += not (one == other).all(axis=1).any()
+    assert missed <= 10  # 0.1 % are 5
+
+
 def test_search_equals_scoring_every_document(spark):
     draw = random.Random(8)
     texts = {i: draw.choices("abcdefghijklmnop", range(1, 17), k=draw.randint(0, 30))
