@@ -122,14 +122,20 @@ def split_records(env: DataFrame) -> DataFrame:
     records = F.when(is_table,
                      F.when(is_single, F.when(jv.is_object(payload), F.array(payload)))
                      .otherwise(F.try_variant_get(payload, "$", "array<variant>")))
-    elements = F.coalesce(records, F.array(F.lit(None).cast("variant")))
-    usable = F.col("ok") & (~is_table | records.isNotNull())
     table = F.when(F.col("ok"), F.coalesce(table_name_of(F.col("type")), F.col("type")))
+    # The outcome is decided once per message, in columns of its own below the
+    # explode; decided beside it, the payload would be converted for every record.
+    usable = F.col("ok") & (~is_table | F.col("records").isNotNull())
     outcome = F.when(~usable, "bad_json").when(~is_table, "ignored")
-    return (env.select("partition", "offset", "ts", "collected_at", table.alias("table_name"),
-                       outcome.alias("message_outcome"),
-                       F.when(~usable, F.col("value")).alias("raw_message"),
-                       F.posexplode(elements).alias("position", "rec"))
+    elements = F.coalesce("records", F.array(F.lit(None).cast("variant")))
+    return (env.withColumn("records", records)
+            .select("partition", "offset", "ts", "collected_at", table.alias("table_name"),
+                    outcome.alias("message_outcome"),
+                    F.when(~usable, F.col("value")).alias("raw_message"),
+                    elements.alias("elements"))
+            .select("partition", "offset", "ts", "collected_at", "table_name",
+                    "message_outcome", "raw_message",
+                    F.posexplode("elements").alias("position", "rec"))
             .select("partition", "offset",
                     F.when(F.col("message_outcome").isNull(), F.col("position").cast("int"))
                     .alias("position"),
@@ -146,8 +152,12 @@ def topic_records(messages: DataFrame) -> DataFrame:
 
 
 def feed_records(messages: DataFrame) -> DataFrame:
-    """Records of the eight table types (copies once)."""
-    return topic_records(messages).filter(F.col("message_outcome").isNull()).drop(
+    """Records of the eight table types (copies once).
+
+    They are told by their position, which only the explode gives: a filter on
+    the message's outcome would be pushed below it and parse every message again.
+    """
+    return topic_records(messages).filter(F.col("position").isNotNull()).drop(
         "message_outcome", "raw_message")
 
 

@@ -24,20 +24,25 @@ from epiframe.tables import read_table
 HISTORY_AS_OF = dt.date(2023, 3, 9)
 MEASURES = ["cases", "deaths", "recovered"]
 MAX_RANGE_DAYS = 365
+FIRST_DAY = dt.date(2020, 1, 1)
 
 
-def check_range(start: dt.date, end: dt.date) -> None:
+def check_range(start: dt.date, end: dt.date, today: dt.date) -> None:
+    """Refuses a range that runs backwards, holds more than ``MAX_RANGE_DAYS``
+    days (both ends counted) or lies wholly outside ``FIRST_DAY`` to ``today``."""
     if start > end:
         raise ValueError(f"start {start} is after end {end}")
-    if (end - start).days > MAX_RANGE_DAYS:
-        raise ValueError(f"range {start}..{end} spans more than {MAX_RANGE_DAYS} days")
+    if (end - start).days + 1 > MAX_RANGE_DAYS:
+        raise ValueError(f"range {start}..{end} holds more than {MAX_RANGE_DAYS} days")
+    if start > today or end < FIRST_DAY:
+        raise ValueError(f"range {start}..{end} lies outside {FIRST_DAY}..{today}")
 
 
 def country_history_range(history: DataFrame, as_of: dt.date, lastdays: int = 7,
                           start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Each country's rows since ``as_of - lastdays``; a country with nothing
     in that window selects its whole history. With both ``start`` and
-    ``end``, the inclusive range instead (ordered, at most 365 days).
+    ``end``, the inclusive range instead (see ``check_range``).
 
     Without a full-table shuffle: the recent rows are a pushed-down filter,
     and the fallback countries come from a per-country maximum (partially
@@ -45,7 +50,7 @@ def country_history_range(history: DataFrame, as_of: dt.date, lastdays: int = 7,
     """
     columns = ["country_code", "stat_date"] + MEASURES
     if start is not None and end is not None:
-        check_range(start, end)
+        check_range(start, end, as_of)
         return history.filter(F.col("stat_date").between(F.lit(start), F.lit(end))).select(*columns)
     cutoff = F.date_sub(F.lit(as_of), int(lastdays))
     recent = history.filter(F.col("stat_date") >= cutoff)

@@ -20,6 +20,7 @@ from epiframe.session import apply_engine_conf
 COUNTRY_RESPONSE_RECORD = (
     "country string, countryInfo struct<iso2: string, lat: double, long: double>, "
     "cases bigint, deaths bigint")
+MESSAGES_PER_BATCH = 1000
 LANDING_LAYOUT = "value string, topic_partition int, topic_offset bigint"
 
 
@@ -34,13 +35,15 @@ def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     """The message topic as a stream: a Kafka subscription when ``kafka``
     options are given, else a folder of landed Parquet files.
 
-    The subscription starts at the earliest offset and stops when messages
-    were lost; pass ``failOnDataLoss`` or ``maxOffsetsPerTrigger`` among the
-    ``kafka`` options to skip them or to bound a micro-batch."""
+    The subscription starts at the earliest offset, takes at most
+    ``MESSAGES_PER_BATCH`` messages into a micro-batch and stops when messages
+    were lost; ``maxOffsetsPerTrigger`` and ``failOnDataLoss`` among the
+    ``kafka`` options change that."""
     apply_engine_conf(spark)
     if kafka:
         reader = (spark.readStream.format("kafka")
-                  .option("startingOffsets", "earliest"))
+                  .option("startingOffsets", "earliest")
+                  .option("maxOffsetsPerTrigger", MESSAGES_PER_BATCH))
         for key, value in kafka.items():
             reader = reader.option(key, value)
         return reader.load().select(

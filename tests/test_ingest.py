@@ -3,6 +3,7 @@ small hand-made topics for the edge cases."""
 
 import datetime as dt
 import json
+import time
 from collections import Counter
 
 import pytest
@@ -207,3 +208,15 @@ def test_split_writes_accepted_records_and_orphans_apart(spark, tmp_path):
     assert {(r.country_code, r.is_orphan) for r in split.collect()} == {("AA", False), ("ZZ", True)}
     assert {path.split("is_orphan=")[1].split("/")[0] for path in split.inputFiles()} == {
         "false", "true"}
+
+
+def test_a_long_message_is_split_in_linear_time(spark):
+    records = [{"stat_date": "1/22/20", "country_code": f"C{i}", "cases": i} for i in range(20_000)]
+    values = [json.dumps({"type": "daily_country_history", "timestamp": 1, "data": data})
+              for data in (records, {"not": "a list"})]
+    topic = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)],
+                                  schemas.FEED_MESSAGES)
+    started = time.monotonic()
+    got = I.envelope.topic_records(topic).groupBy("message_outcome").count().collect()
+    assert {tuple(row) for row in got} == {(None, 20_000), ("bad_json", 1)}
+    assert time.monotonic() - started < 30

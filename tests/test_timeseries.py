@@ -49,11 +49,15 @@ def test_window_falls_back_to_whole_history(spark):
 
 
 def test_explicit_range_limits():
-    T.check_range(dt.date(2021, 1, 1), dt.date(2022, 1, 1))
-    with pytest.raises(ValueError):
-        T.check_range(dt.date(2021, 1, 1), dt.date(2022, 1, 2))
-    with pytest.raises(ValueError):
-        T.check_range(dt.date(2021, 1, 2), dt.date(2021, 1, 1))
+    today = dt.date(2023, 3, 9)
+    T.check_range(dt.date(2021, 1, 1), dt.date(2021, 12, 31), today)
+    T.check_range(dt.date(2019, 12, 1), dt.date(2020, 1, 1), today)
+    for start, end in [(dt.date(2021, 1, 1), dt.date(2022, 1, 1)),      # 366 days
+                       (dt.date(2021, 1, 2), dt.date(2021, 1, 1)),      # backwards
+                       (dt.date(2019, 12, 1), dt.date(2019, 12, 31)),   # before the records
+                       (dt.date(2023, 3, 10), dt.date(2023, 3, 11))]:   # after today
+        with pytest.raises(ValueError):
+            T.check_range(start, end, today)
 
 
 def test_newest_rows_counts_rows_not_days(spark):
