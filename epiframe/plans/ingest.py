@@ -198,18 +198,19 @@ def continent_snapshot_flatten(messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- keyed table upkeep
 
-def feed_dimension_updates(messages: DataFrame) -> DataFrame:
-    """Dimension updates carried by country snapshot records, with seq."""
-    recs = _object_records(messages, "realtime_country_stats")
-    return (recs.select(_iso2().alias("country_code"), *lenient(F.col("rec"), COUNTRY_FEED_ATTRS),
-                        *SEQ)
-            .filter(F.col("country_code").isNotNull() & (F.col("country_code") != "")))
+def upsert_dimension(country: DataFrame, records: DataFrame) -> DataFrame:
+    """The dimension after the updates that country snapshot ``records`` carry."""
+    columns = [f.name for f in schemas.COUNTRY.fields]
+    updates = (records.filter((F.col("table_name") == "realtime_country_stats")
+                              & jv.is_object(F.col("rec")))
+               .select(_iso2().alias("country_code"), *lenient(F.col("rec"), COUNTRY_FEED_ATTRS),
+                       *SEQ)
+               .filter(F.col("country_code").isNotNull() & (F.col("country_code") != "")))
+    return keyed.upsert(country.select(*columns), updates.select(*columns, *SEQ), ["country_code"])
 
 
 def dim_upsert(country: DataFrame, messages: DataFrame) -> DataFrame:
-    columns = [f.name for f in schemas.COUNTRY.fields]
-    updates = feed_dimension_updates(messages).select(*columns, *SEQ)
-    return keyed.upsert(country.select(*columns), updates, ["country_code"])
+    return upsert_dimension(country, own_records(messages, "realtime_country_stats"))
 
 
 def new_country_snapshots(messages: DataFrame, country: DataFrame) -> DataFrame:
