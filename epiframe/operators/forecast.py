@@ -20,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from epiframe.operators import arima
+
 TRAINING_DAYS = 60
 MIN_ROWS = 10
 FIT_POINTS = 30
@@ -77,78 +79,37 @@ def linear_forecast(training: DataFrame, keys: list[str], days: int) -> DataFram
 
 # ------------------------------------------------------------ ARIMA(1,1,1)
 
-def _css_residuals(w: np.ndarray, phi: float, theta: float) -> np.ndarray:
-    e = np.zeros_like(w)
-    for t in range(len(w)):
-        prev_w = w[t - 1] if t else 0.0
-        prev_e = e[t - 1] if t else 0.0
-        e[t] = w[t] - phi * prev_w - theta * prev_e
-    return e
-
-
-def _grid_sse(w: np.ndarray, phi: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Conditional sums of squares for many (phi, theta) pairs at once."""
-    e_prev = np.zeros_like(phi)
-    sse = np.zeros_like(phi)
-    w_prev = 0.0
-    for value in w:
-        e = value - phi * w_prev - theta * e_prev
-        sse += e * e
-        e_prev, w_prev = e, value
-    return sse
-
-
-def _fit_arma11(w: np.ndarray) -> tuple[float, float, float]:
-    """Conditional-sum-of-squares fit of w[t] = phi w[t-1] + e[t] + theta e[t-1]
-    (no constant) on a deterministic grid refined twice around the best point."""
-    centre, width, step = (0.0, 0.0), 0.95, 0.05
-    best_sse, best_phi, best_theta = np.inf, 0.0, 0.0
-    for _ in range(3):
-        axis_p = np.unique(np.clip(np.arange(centre[0] - width, centre[0] + width + 1e-12, step), -0.99, 0.99))
-        axis_t = np.unique(np.clip(np.arange(centre[1] - width, centre[1] + width + 1e-12, step), -0.99, 0.99))
-        phi, theta = (a.ravel() for a in np.meshgrid(axis_p, axis_t, indexing="ij"))
-        sse = _grid_sse(w, phi, theta)
-        i = int(np.argmin(sse))
-        if sse[i] < best_sse:
-            best_sse, best_phi, best_theta = float(sse[i]), float(phi[i]), float(theta[i])
-        centre, width, step = (best_phi, best_theta), step * 2, step / 5
-    return best_phi, best_theta, best_sse / len(w)
-
-
-def arima_111(y: np.ndarray, days: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Mean and 95% interval of an ARIMA(1,1,1) forecast, or None when the
-    fit fails (too short, zero residual variance, or a non-finite output)."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < 3:
-        return None
-    w = np.diff(y)
-    phi, theta, sigma2 = _fit_arma11(w)
-    if not np.isfinite(sigma2) or sigma2 <= 0:
-        return None
-    e = _css_residuals(w, phi, theta)
-    w_hat = np.empty(days)
-    w_hat[0] = phi * w[-1] + theta * e[-1]
-    for h in range(1, days):
-        w_hat[h] = phi * w_hat[h - 1]
-    mean = y[-1] + np.cumsum(w_hat)
-    psi = np.empty(days)
-    psi[0] = 1.0
-    if days > 1:
-        psi[1] = phi + theta
-    for j in range(2, days):
-        psi[j] = phi * psi[j - 1]
-    cum = np.cumsum(psi)
-    sd = np.sqrt(sigma2 * np.cumsum(cum ** 2))
-    lower, upper = mean - Z95 * sd, mean + Z95 * sd
-    if not (np.all(np.isfinite(mean)) and np.all(np.isfinite(sd))):
-        return None
-    return mean, lower, upper
-
-
 def _half_even_floor0(x: np.ndarray) -> np.ndarray:
     return np.maximum(0, np.round(x)).astype("int64")
 
 
+def _ship_code() -> None:
+    """Ship the fitting code with the functions that use it, so Python workers need
+    only NumPy and pandas, not this package installed."""
+    for module in (arima, sys.modules[__name__]):
+        cloudpickle.register_pickle_by_value(module)
+
+
+def arima_models(training: DataFrame, keys: list[str]) -> DataFrame:
+    """The most likely ARIMA(1,1,1) model of every eligible series; ``fitted`` is false
+    and the parameters are NULL where a series never changes."""
+    series = [*keys, "measure"]
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        w = np.diff(pdf.sort_values("stat_date")["y"].to_numpy(dtype=float))
+        model = arima.fit(w)
+        phi, theta, sigma2, loglik = model or (None,) * 4
+        return pd.DataFrame([{**{k: pdf[k].iloc[0] for k in series}, "n_diffs": len(w),
+                              "fitted": model is not None, "phi": phi, "theta": theta,
+                              "sigma2": sigma2, "loglik": loglik}])
+
+    _ship_code()
+    schema = ", ".join([f"{k} string" for k in series] + [
+        "n_diffs int, fitted boolean, phi double, theta double, sigma2 double, loglik double"])
+    return (training.filter(F.col("eligible")).select(*series, "stat_date", "y")
+            .groupBy(*series).applyInPandas(fit_group, schema))
+
+
 def arima_forecast(training: DataFrame, keys: list[str], days: int) -> DataFrame:
     """ARIMA(1,1,1) for every eligible series; series whose fit fails fall back
     to the linear forecast. Adds ``method_used``."""
@@ -160,10 +121,10 @@ def arima_forecast(training: DataFrame, keys: list[str], days: int) -> DataFrame
 
     def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("stat_date")
-        result = arima_111(pdf["y"].to_numpy(dtype=float), days)
+        result = arima.forecast(pdf["y"].to_numpy(dtype=float), days)
         if result is None:
             return pd.DataFrame(columns=[*series, "step", "stat_date", "value", "lower", "upper"])
-        mean, lower, upper = result
+        mean, spread = result
         last = pd.Timestamp(pdf["stat_date"].iloc[-1])
         out = {k: pdf[k].iloc[0] for k in series}
         value = _half_even_floor0(mean)
@@ -171,11 +132,10 @@ def arima_forecast(training: DataFrame, keys: list[str], days: int) -> DataFrame
             **{k: [v] * days for k, v in out.items()},
             "step": np.arange(1, days + 1, dtype="int32"),
             "stat_date": [(last + pd.Timedelta(days=int(s))).date() for s in range(1, days + 1)],
-            "value": value, "lower": _half_even_floor0(lower), "upper": _half_even_floor0(upper)})
+            "value": value, "lower": _half_even_floor0(mean - Z95 * spread),
+            "upper": _half_even_floor0(mean + Z95 * spread)})
 
-    # Ship this module's fitting code with the function itself, so Python
-    # workers need only NumPy and pandas, not this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    _ship_code()
     eligible = training.filter(F.col("eligible")).select(*series, "stat_date", "y")
     fitted = eligible.groupBy(*series).applyInPandas(fit_group, schema)
     # The linear forecast is cheap enough to make for every series, so that the

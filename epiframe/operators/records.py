@@ -215,43 +215,25 @@ def read_table_records(records: DataFrame, reader: Reader, extra: tuple[Field, .
         *fields)
 
 
-def _all_tables_exprs() -> list[Column]:
-    table = F.col("table_name")
-    outcome = key = date = None
-    for reader in READERS.values():
-        o, k, d = _reader_exprs(reader)
-        cond = table == reader.table
-        outcome = F.when(cond, o) if outcome is None else outcome.when(cond, o)
-        key = F.when(cond, k) if key is None else key.when(cond, k)
-        date = F.when(cond, d) if date is None else date.when(cond, d)
-    specs: dict[str, dict[Field, list[str]]] = {}
-    for reader in READERS.values():
-        for f in reader.fields:
-            specs.setdefault(f.column, {}).setdefault(f, []).append(reader.table)
-    columns = []
-    for name, by_field in specs.items():
-        expr = None
-        for f, tables in by_field.items():
-            value = jv.typed(jv.get(F.col("rec"), f.path), f.kind, f.spark_type)
-            cond = table.isin(tables)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        columns.append(expr.alias(name))
-    outcome = F.coalesce(F.col("message_outcome"), outcome)
-    raw = F.when(F.col("message_outcome").isNotNull(), F.col("raw_message")) \
-        .when(outcome.isNotNull(), F.to_json(F.col("rec")))
-    return [outcome.alias("outcome"), key.alias("key_text"), date.alias("stat_date"),
-            *columns, raw.alias("raw")]
-
-
 def read_all_records(records: DataFrame) -> DataFrame:
-    """Every record of every table in one projection (``topic_records``
-    output): typed columns of its own table (others NULL), the per-record
-    outcome, and the raw JSON of rejects. Messages of other types are left out."""
-    exprs = _cached(("all",), _all_tables_exprs)
-    return (records.filter(F.col("message_outcome").isNull()
-                           | (F.col("message_outcome") == "bad_json"))
-            .select("partition", "offset", "position", "ts", "collected_at", "table_name",
-                    *exprs))
+    """Every record of every table (``topic_records`` output) in one layout: typed
+    columns of its own table (others NULL), the per-record outcome, and the raw JSON
+    of rejects. Messages of other types are left out.
+
+    Each table has a projection of its own, small enough for generated code, so
+    ``records`` is read once per table and should be written before
+    (``session.materialize``).
+    """
+    place = ["partition", "offset", "position", "ts", "collected_at", "table_name"]
+    raw = F.when(F.col("outcome").isNotNull(), F.to_json(F.col("rec"))).alias("raw")
+    good = records.filter(F.col("message_outcome").isNull())
+    out = records.filter(F.col("message_outcome") == "bad_json").select(
+        *place, F.col("message_outcome").alias("outcome"), F.lit(None).cast("string").alias("key_text"),
+        F.lit(None).cast("date").alias("stat_date"), F.col("raw_message").alias("raw"))
+    for reader in READERS.values():
+        out = out.unionByName(read_table_records(good, reader).select("*", raw).drop("rec"),
+                              allowMissingColumns=True)
+    return out
 
 
 def known_codes(country: DataFrame, info_rows: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.operators.forecast import (MEASURES, arima_forecast, clamp_days, linear_forecast,
-                                         training_set)
+from epiframe.operators.forecast import (MEASURES, arima_forecast, arima_models, clamp_days,
+                                         linear_forecast, training_set)
 from epiframe.tables import read_table
 
 FORECAST_AS_OF = dt.date(2023, 3, 9)
@@ -100,6 +100,11 @@ def forecast_arima_job(spark: SparkSession, root: str, as_of: dt.date = FORECAST
     return arima_forecast(training, ["country_code"], clamp_days(days))
 
 
+def arima_fit_job(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF) -> DataFrame:
+    history = read_table(spark, root, "daily_country_history")
+    return arima_models(training_set(history, ["country_code"], as_of), ["country_code"])
+
+
 def forecast_global_job(spark: SparkSession, root: str, as_of: dt.date = FORECAST_AS_OF,
                         days: int = 7, method: str = "linear") -> DataFrame:
     return history_and_forecast(read_table(spark, root, "daily_global_history"), [], as_of,

@@ -27,8 +27,10 @@ from epiframe.operators import envelope, keyed
 from epiframe.operators.records import READERS, read_all_records
 from epiframe.plans.ingest import (apply_rule, candidate_rows, final_outcomes,
                                    resolve_table_rows)
+from epiframe.session import materialize
 from epiframe.tables import versions
 
+
 def _records_path(store: str) -> str:
     return f"{store}/records"
 
@@ -40,7 +42,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     batch is retried. Rows are rebalanced by table first: small tables get few
     files, and a table that fills the batch is written by several tasks.
     """
-    (read_all_records(envelope.topic_records(batch)).hint("rebalance", "table_name")
+    (read_all_records(materialize(envelope.topic_records(batch))).hint("rebalance", "table_name")
      .write.mode("overwrite").partitionBy("table_name")
      .parquet(f"{_records_path(store)}/batch_id={batch_id}"))
 

@@ -83,8 +83,8 @@ def read_current(spark: SparkSession, store: str, below: int | None = None) -> d
     return current
 
 
-def _read_places(spark: SparkSession, store: str, current: dict, places) -> DataFrame:
-    layout = row_layout(spark)
+def _read_places(spark: SparkSession, store: str, current: dict, places,
+                 layout: StructType) -> DataFrame:
     paths = [f"{store}/versions/batch_id={version}/shelf={shelf}/part={part}"
              for shelf, part in places for version in current.get((shelf, part), [])]
     return spark.read.schema(layout).parquet(*paths) if paths else spark.createDataFrame([], layout)
@@ -135,14 +135,15 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str) -> None:
         raise ValueError(f"{store} is ahead of batch {batch_id}: it belongs to another checkpoint")
     current = read_current(spark, store, below=batch_id)
     start = read_typed(spark, f"{store}/start", "country")
-    rows = materialize(read_all_records(envelope.topic_records(batch)))
+    rows = read_all_records(materialize(envelope.topic_records(batch)))
+    layout = StructType(rows.schema.fields).add("code", StringType())
     arrived = rows.where((F.col("table_name") == "country") & F.col("outcome").isNull())
     waiting = [place for place in current if place[0] == WAITING]
     if waiting and not arrived.isEmpty():
-        rows = rows.unionByName(_read_places(spark, store, current, waiting).drop("code")
+        rows = rows.unionByName(_read_places(spark, store, current, waiting, layout).drop("code")
                                 .withColumn("outcome", F.lit(None).cast("string")))
         current = {place: found for place, found in current.items() if place[0] != WAITING}
-    codes = (_read_places(spark, store, current, [("country", "all")]).select("code")
+    codes = (_read_places(spark, store, current, [("country", "all")], layout).select("code")
              .unionByName(arrived.select(F.col("key_text").alias("code"))).distinct()
              .withColumnRenamed("code", "country_code"))
     resolved = materialize(_with_codes(rows, codes, start))
@@ -150,7 +151,7 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     new = resolved.where("outcome IS NULL")
     touched = [tuple(row) for row in new.select(
         "table_name", _part(F.col("table_name")).alias("part")).distinct().collect()]
-    stored = _read_places(spark, store, current, touched)
+    stored = _read_places(spark, store, current, touched, layout)
     # a record delivered again equals its stored row
     candidates = stored.unionByName(new).dropDuplicates([*RECORD, "table_name", "code"])
     refused = resolved.where("outcome IS NOT NULL").withColumn(
@@ -187,9 +188,10 @@ def start_ingest(stream: DataFrame, store: str, checkpoint: str, available_now:
 
 def read_tables(spark: SparkSession, store: str) -> dict[str, DataFrame]:
     """The eight tables after the last finished batch, as they lie on disk."""
-    current, tables = read_current(spark, store), {}
+    current, tables, layout = read_current(spark, store), {}, row_layout(spark)
     for name in schemas.STORED_TABLES:
-        rows = _read_places(spark, store, current, [p for p in current if p[0] == name])
+        rows = _read_places(spark, store, current, [p for p in current if p[0] == name],
+                            layout)
         fields = [F.col(f.column) for f in READERS[name].fields]
         tables[name] = rows.select(*key_columns(READERS[name]), *fields).select(
             *schemas.TABLES[name].fieldNames())
@@ -200,6 +202,7 @@ def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     """Every record refused so far, once, with its position and reason. The JSON text
     is kept for those that could not be read."""
     current = read_current(spark, store)
-    rows = _read_places(spark, store, current, [p for p in current if p[0] in (WAITING, REJECTS)])
+    places = [place for place in current if place[0] in (WAITING, REJECTS)]
+    rows = _read_places(spark, store, current, places, row_layout(spark))
     return (rows.select(*RECORD, "table_name", F.col("outcome").alias("reason"), "raw")
             .dropDuplicates([*RECORD, "table_name"]))

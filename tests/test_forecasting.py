@@ -5,6 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from epiframe.operators import arima
 from epiframe.operators import forecast as FC
 from epiframe.plans import forecasting as P
 from tests.compare import assert_same
@@ -67,16 +68,51 @@ def test_unknown_method_raises(spark):
                                dt.date(2023, 3, 9), 7, "prophet")
 
 
-def test_arima_recovers_a_known_process():
-    rng = np.random.default_rng(7)
-    phi, theta, n = 0.6, 0.3, 400
-    e = rng.normal(size=n)
-    w = np.zeros(n)
-    for t in range(1, n):
+def _process(phi, theta, n, seed=7):
+    rng = np.random.default_rng(seed)
+    e, w = rng.normal(size=n + 100), np.zeros(n + 100)
+    for t in range(1, n + 100):
         w[t] = phi * w[t - 1] + e[t] + theta * e[t - 1]
-    got_phi, got_theta, sigma2 = FC._fit_arma11(w)
-    assert abs(got_phi - phi) < 0.15 and abs(got_theta - theta) < 0.15
-    assert 0.7 < sigma2 < 1.3
+    return w[100:]
+
+
+@pytest.mark.parametrize("phi,theta", [(0.6, 0.3), (-0.5, 0.7), (0.8, -0.4)])
+def test_arima_recovers_a_known_process(phi, theta):
+    got_phi, got_theta, sigma2, _ = arima.fit(_process(phi, theta, 2000))
+    assert abs(got_phi - phi) < 0.1 and abs(got_theta - theta) < 0.1
+    assert 0.9 < sigma2 < 1.1
+
+
+@pytest.mark.parametrize("phi,theta", [(0.6, 0.3), (0.99, -0.9), (0.2, -0.2), (-0.9, 0.99)])
+def test_likelihood_equals_the_density_with_the_full_covariance(phi, theta):
+    w = 100 * _process(phi, theta, 40)
+    loglik, sigma2, _ = arima.kalman_filter(w, phi, theta)
+    lag = np.abs(np.subtract.outer(np.arange(40), np.arange(40)))
+    first = (1 + phi * theta) * (phi + theta) / (1 - phi ** 2)
+    covariance = sigma2 * np.where(lag == 0, 1 + (phi + theta) ** 2 / (1 - phi ** 2),
+                                   first * phi ** np.maximum(lag - 1.0, 0))
+    density = -0.5 * (40 * np.log(2 * np.pi) + np.linalg.slogdet(covariance)[1]
+                      + w @ np.linalg.solve(covariance, w))
+    assert loglik == pytest.approx(density, abs=1e-6)
+
+
+def test_no_pair_of_a_dense_grid_is_more_likely():
+    grid = np.meshgrid(*[np.linspace(-0.99, 0.99, 150)] * 2)
+    jump, steady = np.zeros(30), np.full(30, 5.0)
+    jump[11] = 1000
+    for w in (_process(0.3, 0.2, 25), _process(0.9, -0.95, 59), jump, steady):
+        assert arima.kalman_filter(w, *grid)[0].max() <= arima.fit(w)[3] + 0.001
+
+
+def test_models_of_changing_and_constant_series(spark):
+    hist = _history(spark, [100 + i * i % 17 for i in range(30)])
+    training = FC.training_set(hist, ["country_code"], dt.date(2023, 3, 9))
+    got = {r.measure: r for r in FC.arima_models(training, ["country_code"]).collect()}
+    constant = _history(spark, [500] * 30)
+    training = FC.training_set(constant, ["country_code"], dt.date(2023, 3, 9))
+    flat = FC.arima_models(training, ["country_code"]).where("measure = 'cases'").first()
+    assert got["cases"].fitted and got["cases"].n_diffs == 29 and got["cases"].sigma2 > 0
+    assert not flat.fitted and flat.phi is None and flat.loglik is None
 
 
 def test_arima_constant_series_falls_back_with_exact_days(spark):

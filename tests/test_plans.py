@@ -15,7 +15,7 @@ JOBS = [(m.__name__.rsplit(".", 1)[1], name, fn) for m in MODULES
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if name.endswith("_job") and fn.__module__ == m.__name__]
 # the only jobs allowed to run Python: grouped pandas over one series at a time
-PANDAS_JOBS = {"forecast_arima_job", "forecast_backtest_job"}
+PANDAS_JOBS = {"forecast_arima_job", "forecast_backtest_job", "arima_fit_job"}
 
 
 def _plan(df):
