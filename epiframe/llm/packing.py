@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import defaultdict
 from functools import lru_cache
 from zlib import crc32
@@ -31,12 +32,16 @@ from pyspark.sql import functions as F
 from epiframe.tables import read_table
 
 CAPACITY = 1024
-MAX_WASTE = 128
+MAX_WASTE = 24
 END_TOKEN = 0
 
 PIECE_COLUMNS = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32": "long",
                  "doc_tokens": "long", "sequence_id": "long", "offset": "long"}
 
+#: White space this long is set apart before the split pattern sees the text, because
+#: looking ahead from every place in it would exhaust the pattern's stack.
+LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 #: Split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -64,6 +69,20 @@ def load_encoder(model: str) -> tiktoken.Encoding:
                              special_tokens=special)
 
 
+def encode_text(encoder: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text. Of a long run of white space the last character belongs to
+    what follows; the others, or all before a special token or the end, are one word."""
+    ids, start = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        first, end = blank.span()
+        if end < len(text) and not text.startswith(tuple(encoder.special_tokens_set), end):
+            end -= 1
+        ids += encoder.encode(text[start:first], allowed_special="all")
+        ids += encoder._encode_single_piece(text[first:end])
+        start = end
+    return ids + encoder.encode(text[start:], allowed_special="all")
+
+
 def piece_lengths(n: int) -> list[int]:
     """Lengths of the pieces that a document of ``n`` tokens is cut into."""
     pieces = [CAPACITY] * (n // CAPACITY)
@@ -121,8 +140,7 @@ def pack(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = encoder.encode(text.as_py() or "", allowed_special="all")
-                ids = np.array([*found, END_TOKEN], "<u4")
+                ids = np.array([*encode_text(encoder, text.as_py() or ""), END_TOKEN], "<u4")
                 start = 0
                 for length in piece_lengths(len(ids)):
                     digest = crc32(ids[start:start + length].tobytes())

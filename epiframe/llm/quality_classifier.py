@@ -152,8 +152,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Forest:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(rows, pa.list_(pa.float64())), batch.column(1)], ["row", "label"])
 
-    # the sample is bounded, so it always fits a broadcast
+    # The sample is bounded, so it always fits a broadcast. An id that several rows
+    # share gives one text, so what reaches the driver is bounded too.
     chosen = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+              .groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
               .select("text", F.col("label").cast("double"))
               .mapInArrow(describe, "row array<double>, label double").toPandas())
     rows = np.array(chosen["row"].tolist(), float).reshape(-1, len(FEATURES))

@@ -90,17 +90,18 @@ def sampled(members: np.ndarray) -> np.ndarray:
 
 
 def mark_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the digest of its set and the sampled shingles, per row."""
+    """``doc_id``, a hash of the text, the digest of its set and the sampled shingles,
+    per row."""
     def mark(batches):
         vocabulary = Vocabulary()
         for batch in batches:
-            sets = [shingles(text.as_py(), vocabulary) for text in batch.column(1)]
+            sets = [shingles(text.as_py(), vocabulary) for text in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(map(digest, sets)), pa.binary()),
+                [batch.column(0), batch.column(1), pa.array(list(map(digest, sets)), pa.binary()),
                  pa.array(list(map(sampled, sets)), pa.list_(pa.int64()))],
-                ["doc_id", "digest", "samples"])
-    return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(mark, "doc_id long, digest binary, samples array<long>"))
+                ["doc_id", "text_hash", "digest", "samples"])
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text"), "text")
+            .mapInArrow(mark, "doc_id long, text_hash long, digest binary, samples array<long>"))
 
 
 def distinct_sets(docs: DataFrame) -> DataFrame:
@@ -257,8 +258,9 @@ def link_sets(docs: DataFrame, vertices: DataFrame) -> DataFrame:
             .mapInArrow(compare_parts, "digest binary, links long, root binary"))
 
 
-def similarity_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs``."""
+def group_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The marked rows of ``docs``, and ``root``, ``copies``, ``least_id`` and ``links``
+    of every set that is copied or linked. Sets with one root are one class."""
     marked = materialize(mark_documents(docs))
     vertices = marked.groupBy("digest").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("least_id"),
@@ -266,12 +268,16 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     found = materialize(link_sets(docs, vertices))
     roots = components(found.select(F.col("digest").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
-    # sets that are neither copied nor linked need no further work
-    grouped = (vertices.drop("samples").join(links, "digest", "left")
-               .join(roots.select(F.col("a").alias("digest"), F.col("b").alias("root")),
-                     "digest", "left")
-               .where((F.col("copies") > 1) | F.col("links").isNotNull())
-               .withColumn("root", F.coalesce("root", "digest")))
+    return marked, (vertices.drop("samples").join(links, "digest", "left")
+                    .join(roots.select(F.col("a").alias("digest"), F.col("b").alias("root")),
+                          "digest", "left")
+                    .where((F.col("copies") > 1) | F.col("links").isNotNull())
+                    .withColumn("root", F.coalesce("root", "digest")))
+
+
+def similarity_classes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``class_id`` and ``n_links`` for every row of ``docs``."""
+    marked, grouped = group_sets(docs)
     names = grouped.groupBy("root").agg(F.min("least_id").alias("class_id"))
     result = grouped.join(names, "root").select(
         "digest", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
@@ -281,11 +287,22 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those whose class has a smaller id. Rows
-    without an id stay."""
-    surplus = (similarity_classes(docs).where(F.col("doc_id") != F.col("class_id"))
-               .select("doc_id").distinct())
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each class: that with the smallest id, rows without an id
+    last. Ids need not be unique; rows are told apart by id and text."""
+    marked, grouped = group_sets(docs)
+    rows = (marked.join(grouped.select("digest", "root"), "digest")
+            .groupBy("root", F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id",
+                                      "text_hash").alias("row"))
+            .agg(F.count("*").alias("copies")))
+    kept = rows.groupBy("root").agg(F.min("row").alias("kept"))
+    # a kept row that stands in the table several times is taken out and put back once
+    out = materialize(rows.join(kept, "root").where((F.col("row") != F.col("kept"))
+                                                    | (F.col("copies") > 1))
+                      .select("row.*", (F.col("row") == F.col("kept")).alias("back")))
+    same = (docs["doc_id"].cast("long").eqNullSafe(out["doc_id"])
+            & (F.xxhash64(docs["text"]) == out["text_hash"]))
+    back = docs.join(out.where("back"), same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(out, same, "left_anti").unionByName(back)
 
 
 def similarity_join_job(spark: SparkSession, root: str) -> DataFrame:
