@@ -4,6 +4,10 @@ Every stage takes (spark, docs, root) and returns a DataFrame. Its result is
 written before the next stage reads it, so each stage starts from stored rows
 and a failure repeats one stage only. ``root`` holds the stored tables; the
 classifier reads its labels there.
+
+Stages work on rows: ids may be missing or occur twice, and further columns stay
+with their rows. Missing and empty texts fail the quality rules. Of equal rows and
+near copies one stays. An empty table gives an empty result.
 """
 
 from __future__ import annotations
