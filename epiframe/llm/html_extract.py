@@ -1,8 +1,8 @@
 """Main text of web pages by a recurrent block labeller.
 
 A page becomes a sequence of text blocks. Each block is described by hashed
-vectors of its tag path (with classes and ids) and of its words, and by a few
-measures of its text. A bidirectional LSTM in NumPy reads the whole sequence
+vectors of its tag path and of the words that are typical of page furniture, and by
+a few measures of its text. A bidirectional LSTM in NumPy reads the whole sequence
 both ways, so every block is judged by what stands before and after it. Blocks
 taken for main text are joined in page order; nothing is shortened.
 
@@ -24,18 +24,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epiframe.llm.html_blocks import MARK, practice_page, split_blocks
+from epiframe.llm.html_blocks import FURNITURE_WORDS, MARK, practice_page, split_blocks
 from epiframe.tables import read_table
 
-PATH_SIZE, WORD_SIZE, MEASURES = 96, 24, 4
+PATH_SIZE, WORD_SIZE, MEASURES = 256, 32, 6
 INPUT = PATH_SIZE + WORD_SIZE + MEASURES
-HIDDEN = 16
-PRACTICE_PAGES, PASSES, BATCH = 1500, 10, 50
+HIDDEN = 32
+PRACTICE_PAGES, PASSES, BATCH = 3000, 12, 50
 RATE = 0.01
 #: Blocks (padding included) that are scored at a time.
 CELLS = 20_000
 
 
+#: Other words differ from site to site and say nothing.
+TELLING = set(FURNITURE_WORDS)
+
+
 @lru_cache(maxsize=100_000)
 def path_vector(path: tuple[str, ...]) -> np.ndarray:
     vector = np.zeros(PATH_SIZE, np.float32)
@@ -47,10 +51,12 @@ def path_vector(path: tuple[str, ...]) -> np.ndarray:
 def describe(block: tuple[tuple[str, ...], str, int]) -> np.ndarray:
     path, text, linked = block
     words = text.split()
-    hashed = np.bincount([crc32(word.encode("utf-8", "replace")) % WORD_SIZE for word in words],
-                         minlength=WORD_SIZE) / len(words) ** 0.5
+    telling = [crc32(word.encode()) % WORD_SIZE for word in text.lower().split()
+               if word.rstrip(".,:!") in TELLING]
+    hashed = np.bincount(telling, minlength=WORD_SIZE) / len(words) ** 0.5
     measures = (np.log1p(len(words)) / 4, linked / len(text), text[-1] in ".!?",
-                sum(map(text.count, ",.;")) / len(words))
+                sum(map(text.count, ",.;")) / len(words), len(telling) / len(words),
+                text.startswith(("©", "Copyright")))
     return np.concatenate([path_vector(path), hashed, measures]).astype(np.float32)
 
 
