@@ -49,6 +49,9 @@ LAYOUTS = [({*asking, answering}, [("user", asking), ("assistant", [answering])]
            for asking in ASKING for answering in ANSWERING]
 LAYOUTS += [({f"{column}[].{role}", f"{column}[].{text}"}, [(column, role, text)])
             for column, role, text in LISTS]
+#: A prompt beside a list of messages repeats what the list says.
+LAYOUTS += [({"prompt", f"{column}[].{role}", f"{column}[].{text}"}, [(column, role, text)])
+            for column, role, text in LISTS]
 LAYOUTS += [({"system", *paths}, [("system", ["system"]), *turns]) for paths, turns in LAYOUTS]
 KNOWN_PATHS = set().union(*(paths for paths, _ in LAYOUTS))
 
@@ -97,7 +100,8 @@ def canonical_turns(records: DataFrame) -> Column:
             continue
         turns = F.concat(*[
             listed(*part) if len(part) == 3 else
-            F.array(turn(F.lit(part[0]), F.concat_ws("\n\n", *[records[f] for f in part[1]])))
+            F.array(turn(F.lit(part[0]), F.concat_ws(
+                "\n\n", *[F.nullif(records[f], empty) for f in part[1]])))
             for part in mapping])
         # the columns' paths in name order, as in fingerprint()
         chosen = F.when(mark == F.xxhash64(F.lit(",".join(sorted(paths)))), turns).otherwise(chosen)
