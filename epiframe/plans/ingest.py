@@ -100,12 +100,12 @@ def ingest_table(messages: DataFrame, country: DataFrame, table: str,
                       country if table == "country" else None)
 
 
-def record_outcomes(messages: DataFrame, country: DataFrame) -> DataFrame:
-    """Every received record and non-table message with its final outcome.
+def record_outcomes(topic: DataFrame, country: DataFrame) -> DataFrame:
+    """Every record and non-table message with its final outcome. ``topic`` is read once
+    per table: write the split topic before (``session.materialize``).
 
     Columns: partition, offset, position, table_name, outcome, raw.
     """
-    topic = materialize(envelope.topic_records(messages))
     records = topic.filter(F.col("message_outcome").isNull()).drop("message_outcome", "raw_message")
     parts = [topic.filter(F.col("message_outcome").isNotNull()).select(
         "partition", "offset", "position", "table_name",
@@ -142,12 +142,17 @@ def final_outcomes(resolved: DataFrame, table: str) -> DataFrame:
 
 
 def ingest_audit(messages: DataFrame, country: DataFrame) -> DataFrame:
-    return (record_outcomes(messages, country).groupBy("table_name", "outcome")
+    return (record_outcomes(materialize(envelope.topic_records(messages)), country).groupBy("table_name", "outcome")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
 def ingest_rejects(messages: DataFrame, country: DataFrame) -> DataFrame:
-    return (record_outcomes(messages, country)
+    return topic_rejects(materialize(envelope.topic_records(messages)), country)
+
+
+def topic_rejects(topic: DataFrame, country: DataFrame) -> DataFrame:
+    """The rejected records of a split topic, with position and reason."""
+    return (record_outcomes(topic, country)
             .filter(F.col("outcome").isin(list(REJECT_REASONS)))
             .select("partition", "offset", "position", "table_name",
                     F.col("outcome").alias("reason"), "raw"))

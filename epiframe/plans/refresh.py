@@ -30,13 +30,20 @@ def full_refresh(messages: DataFrame, stored: dict[str, DataFrame]) -> dict[str,
     """The eight tables after a reload. ``stored`` maps table names to their
     current rows. The dimension is loaded first, and every other table is
     checked against it, so a country new in this feed keeps all its rows."""
-    records = materialize(envelope.feed_records(messages))
+    return refresh_tables(materialize(envelope.feed_records(messages)), stored)
+
+
+def refresh_tables(records: DataFrame, stored: dict[str, DataFrame],
+                   named: DataFrame | None = None) -> dict[str, DataFrame]:
+    """``full_refresh`` from records that are already split and written. Countries in
+    vaccine records are looked up in ``named``, else in the reloaded dimension."""
     country = stored["country"]
     out = {"country": apply_rule(candidate_rows(resolved_records(records, country, "country"),
                                                 "country"), "country", country)}
     country = out["country"] = materialize(out["country"])
     for table in RELOADED:
-        resolved = resolved_records(records, country, table)
+        by_name = READERS[table].resolve_names and named is not None
+        resolved = resolved_records(records, named if by_name else country, table)
         out[table] = apply_rule(candidate_rows(resolved, table), table)
     for table in KEPT:
         columns = [f.name for f in schemas.TABLES[table].fields]

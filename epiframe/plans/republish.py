@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from epiframe import schemas
 from epiframe.operators.envelope import OBJECT_PAYLOAD_TYPE, TYPE_OF_TABLE
 from epiframe.operators.records import READERS, Reader
+from epiframe.operators.resize import resize_messages
 from epiframe.session import run_folder
 from epiframe.tables import read_table, write_table
 
 #: Tables whose messages are cut by country rather than by collection time.
 SENT_PER_COUNTRY = ("daily_country_history", "daily_vaccine_country")
 AS_OF = dt.datetime(2023, 3, 10, tzinfo=dt.timezone.utc)
+MAX_BYTES = 16_384
 
 
 def feed_record(reader: Reader) -> Column:
@@ -72,3 +74,10 @@ def topic_republish_job(spark: SparkSession, root: str, as_of: dt.datetime = AS_
     messages = topic_republish({t: read_table(spark, root, t) for t in schemas.STORED_TABLES}, as_of)
     path = write_table(messages, run_folder(spark, "republish"), "messages")
     return spark.read.schema(messages.schema).parquet(path)
+
+
+def topic_resize_job(spark: SparkSession, root: str, max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Write the topic as message files in which no message is too large; read them back."""
+    messages = resize_messages(read_table(spark, root, "feed_messages"), max_bytes)
+    path = write_table(messages, run_folder(spark, "resize"), "messages")
+    return spark.read.schema(messages.schema).parquet(path)
