@@ -9,15 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_known(rows: DataFrame, keys: list[str], time: str, columns: list[str]) -> DataFrame:
+def previous_known(rows: DataFrame, keys: list[str], time: str, columns: list[str],
+                   then_by: tuple[str, ...] = ()) -> DataFrame:
     """``rows`` plus ``previous_<column>``: the newest value of each column, NULLs skipped,
-    among the key's earlier rows. ``rows`` hold a key and time once.
+    among the key's earlier rows. ``rows`` hold a key, time and ``then_by`` once, and a value
+    is known for at most one row of a key and time.
 
     A key that owns much of the table is spread over its months: rows are put in order
     within a month, and only one small row per month tells what came before it.
     """
     dated = rows.withColumn("_month", F.trunc(time, "month"))
-    in_month = (Window.partitionBy(*keys, "_month").orderBy(time)
+    in_month = (Window.partitionBy(*keys, "_month").orderBy(time, *then_by)
                 .rowsBetween(Window.unboundedPreceding, -1))
     months_before = (Window.partitionBy(*keys).orderBy("_month")
                      .rowsBetween(Window.unboundedPreceding, -1))

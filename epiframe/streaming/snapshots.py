@@ -95,25 +95,26 @@ def start_dedup_snapshots(stream: DataFrame, out: str, checkpoint: str,
     compares only with earlier batches, so a restart from the checkpoint
     emits no key twice.
     """
-    columns = [f.name for f in schemas.REALTIME_COUNTRY_STATS.fields]
-    month = (F.year("collected_at") * 100 + F.month("collected_at")).cast("int")
+    writer = stream.writeStream.foreachBatch(
+        lambda batch, batch_id: append_first_arrivals(batch, batch_id, out))
+    return _trigger(writer.option("checkpointLocation", checkpoint), available_now, interval).start()
 
-    def append_new(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select(*columns).withColumn("collected_month", month)
-        earlier = [n for n in versions(spark, out) if n < batch_id]
-        stored = None
-        if earlier:
-            # the distinct months of one micro-batch: bounded by the span of its rows
-            months = [r[0] for r in rows.select("collected_month").distinct().collect()]
-            stored = (spark.read.parquet(out)
-                      .filter((F.col("batch_id") < batch_id)
-                              & F.col("collected_month").isin(months)))
-        (first_arrivals(rows, stored).write.mode("overwrite").partitionBy("collected_month")
-         .parquet(f"{out}/batch_id={batch_id}"))
-
-    writer = stream.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start()
+
+def append_first_arrivals(batch: DataFrame, batch_id: int, out: str) -> None:
+    """Store the keys of one micro-batch that no earlier batch brought."""
+    spark = batch.sparkSession
+    month = (F.year("collected_at") * 100 + F.month("collected_at")).cast("int")
+    rows = batch.select(*schemas.SNAPSHOT_COLUMNS).withColumn("collected_month", month)
+    earlier = [n for n in versions(spark, out) if n < batch_id]
+    stored = None
+    if earlier:
+        # the distinct months of one micro-batch: bounded by the span of its rows
+        months = [r[0] for r in rows.select("collected_month").distinct().collect()]
+        stored = (spark.read.parquet(out)
+                  .filter((F.col("batch_id") < batch_id)
+                          & F.col("collected_month").isin(months)))
+    (first_arrivals(rows, stored).write.mode("overwrite").partitionBy("collected_month")
+     .parquet(f"{out}/batch_id={batch_id}"))
 
 
 def read_dedup_snapshots(spark: SparkSession, out: str) -> DataFrame:
