@@ -234,8 +234,9 @@ def build_levels(keys: np.ndarray, counts: np.ndarray) -> list[Level]:
 def sum_up(level: Level, depth: int) -> dict[str, np.ndarray]:
     """What the nodes above a level need from it."""
     found, at = np.unique(parents(level, depth), return_inverse=True)
+    # an owner of words alone has no nodes, and empty counts would be integers
     return {"node": found.astype(np.int64)} | {
-        name: np.bincount(at, values, len(found)) for name, values in
+        name: np.bincount(at, values, len(found)).astype(float) for name, values in
         (("zeros", level.zeros), ("ones", level.ones), ("below", level.log_all))}
 
 

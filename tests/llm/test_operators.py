@@ -14,8 +14,8 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from epiframe.llm import (chat_format, context_tree, html_blocks, html_extract, licenses, packing,
-                          quality_classifier, quality_rules, similarity_join, text_search,
+from epiframe.llm import (blocks, chat_format, context_tree, html_blocks, html_extract, licenses,
+                          packing, quality_classifier, quality_rules, similarity_join, text_search,
                           word_bpe)
 from epiframe.llm.components import components
 from epiframe.llm.text_stats import WORD, Vocabulary
@@ -190,6 +190,19 @@ def test_language_model_beats_word_frequencies_and_counts_exactly(docs, texts):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_scores_do_not_depend_on_the_number_of_blocks(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "aab abb " * 5 + str(i % 3)) for i in range(40)],
+                                 "doc_id long, text string")
+    want = by_id(context_tree.score_documents(rows))
+    # more blocks than pairs of bytes: some blocks own words but no n-grams
+    monkeypatch.setattr(blocks, "BLOCK_CHARS", 40)
+    got = by_id(context_tree.score_documents(rows))
+    for key, row in want.items():
+        assert got[key].n_known == row.n_known
+        assert got[key].score == pytest.approx(row.score)
+        assert got[key].base_score == pytest.approx(row.base_score)
+
+
 def test_context_tree_probabilities_sum_to_one():
     data, lengths = next(context_tree.chunks(["abracadabra abra cadabra"]))
     found = context_tree.distinct(context_tree.grams(data, lengths))
