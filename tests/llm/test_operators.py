@@ -139,6 +139,26 @@ def test_search_equals_scoring_every_document(spark):
                 if r.query_id == query] == pytest.approx(best)
 
 
+def test_queries_reach_the_shards_in_bundles_of_bounded_size(spark, monkeypatch):
+    draw = random.Random(3)
+    words = [f"w{i}" for i in range(400)]
+    rows = spark.createDataFrame([(i, " ".join(draw.choices(words, k=20)))
+                                  for i in range(0, 4000, 10)], "doc_id long, text string")
+    want = sorted(text_search.search(rows).collect())
+    sizes = spark.sparkContext.accumulator(0)
+    bundle = text_search.bundle
+
+    def watched(queries):
+        sizes.add(len(queries) > 20)  # too large ones
+        return bundle(queries)
+
+    monkeypatch.setattr(text_search, "bundle", watched)
+    monkeypatch.setattr(text_search, "QUERIES_PER_BUNDLE", 1, raising=False)
+    monkeypatch.setattr(text_search, "SHARD_CHARS", 5000)
+    assert sorted(text_search.search(rows).collect()) == want
+    assert sizes.value == 0
+
+
 def test_components_follow_long_chains(spark):
     edges = [(i, i + 1) for i in range(20)] + [(40, 50), (60, 50)]
     got = {r.a: r.b for r in components(spark.createDataFrame(edges, "a int, b int")).collect()}
