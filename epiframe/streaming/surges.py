@@ -8,60 +8,51 @@ the stored snapshots: choose the trigger interval by how soon an alert must be s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from epiframe.operators.carry import previous_known
 from epiframe.streaming.snapshots import append_first_arrivals, read_dedup_snapshots
 from epiframe.tables import latest_version
 
 #: Outbreaks are judged from this many cases on; few cases double by chance.
 MIN_CASES = 1000
 MIN_GROWTH = 2.0
+#: In microseconds.
+WEEK = 7 * 86_400_000_000
 ALERTS = ("country_code string, started_at timestamp, last_at timestamp, n_rows bigint, "
           "peak_growth double")
 
 
-def week_before(rows: DataFrame, point: str) -> DataFrame:
-    """``rows`` (country_code, collected_at, ...) plus ``before``: the value of column
-    ``point`` in the country's newest row that is at least seven days older."""
-    probes = rows.select("*", (F.col("collected_at") - F.expr("INTERVAL 7 DAYS")).alias("at"),
-                         F.lit(None).cast(rows.schema[point].dataType).alias("seen"),
-                         F.lit(True).alias("probe"))
-    points = rows.select("country_code", F.col("collected_at").alias("at"),
-                         F.col(point).alias("seen"), F.lit(False).alias("probe"))
-    # a row exactly seven days older counts, so it goes before the probe
-    both = previous_known(points.unionByName(probes, allowMissingColumns=True), ["country_code"],
-                          "at", ["seen"], ("probe",))
-    return both.where("probe").select(*rows.columns, F.col("previous_seen").alias("before"))
-
-
 def surge_alerts(snapshots: DataFrame) -> DataFrame:
     """One row per alert: the longest unbroken run of a country's snapshots that each
-    show a surge. Repeated snapshots count once; those without cases are ignored."""
+    show a surge. Repeated snapshots count once; those without cases are ignored.
+
+    Each country's snapshots are sorted once and all steps read them in that order; a
+    country has no more of them than there are collection times."""
+    by_time = Window.partitionBy("country_code").orderBy("at")
+    week_older = by_time.rangeBetween(Window.unboundedPreceding, -WEEK)
+    earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
     rows = (snapshots.where("cases IS NOT NULL").select("country_code", "collected_at", "cases")
-            .dropDuplicates(["country_code", "collected_at"]))
-    once = week_before(rows.withColumn("point", F.struct("collected_at", "cases")), "point")
-    twice = week_before(once.select(
-        "country_code", "collected_at", "cases",
-        F.struct("collected_at", "cases", "before").alias("point")), "point")
+            .dropDuplicates(["country_code", "collected_at"])
+            .withColumn("at", F.unix_micros("collected_at"))
+            .withColumn("before", F.last(F.struct("at", "cases")).over(week_older))
+            .withColumn("long_before", F.last("before").over(week_older)))
 
     def per_day(later: str, earlier: str) -> F.Column:
-        days = (F.unix_micros(f"{later}collected_at") - F.unix_micros(f"{earlier}collected_at")) / 86.4e9
+        days = (F.col(f"{later}at") - F.col(f"{earlier}at")) / 86.4e9
         return (F.col(f"{later}cases") - F.col(f"{earlier}cases")) / days
 
-    week_ago = per_day("before.", "before.before.")
+    week_ago = per_day("before.", "long_before.")
     growth = F.when((F.col("cases") > MIN_CASES) & (week_ago > 0), per_day("", "before.") / week_ago)
-    judged = twice.select("country_code", "collected_at",
-                          F.when(growth >= MIN_GROWTH, growth).alias("growth"))
     # surges after the same calm snapshot belong together
-    calm = judged.withColumn("calm", F.when(F.col("growth").isNull(), F.col("collected_at")))
-    return (previous_known(calm, ["country_code"], "collected_at", ["calm"])
-            .where("growth IS NOT NULL").groupBy("country_code", "previous_calm")
+    return (rows.withColumn("growth", F.when(growth >= MIN_GROWTH, growth))
+            .withColumn("calm", F.last(F.when(F.col("growth").isNull(), F.col("at")),
+                                       ignorenulls=True).over(earlier))
+            .where("growth IS NOT NULL").groupBy("country_code", "calm")
             .agg(F.min("collected_at").alias("started_at"), F.max("collected_at").alias("last_at"),
                  F.count(F.lit(1)).alias("n_rows"), F.max("growth").alias("peak_growth"))
-            .drop("previous_calm"))
+            .drop("calm"))
 
 
 def start_surge_alerts(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
