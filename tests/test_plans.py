@@ -7,6 +7,8 @@ import pytest
 
 from epiframe.plans import (dashboards, dimension, forecasting, ingest, maintenance, refresh,
                             regional, snapshots, timeseries)
+from epiframe.operators import envelope
+from epiframe.tables import read_table
 from tests.conftest import data_dir
 
 MODULES = [dashboards, dimension, forecasting, ingest, maintenance, refresh, regional,
@@ -29,3 +31,9 @@ def test_plan_shape(spark, module, name, job):
     assert "CartesianProduct" not in plan
     if "FlatMapGroupsInPandas" in plan:
         assert name in PANDAS_JOBS
+
+
+def test_every_message_is_parsed_once(spark):
+    messages = read_table(spark, data_dir("sf0.001"), "feed_messages")
+    plan = envelope.topic_records(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
