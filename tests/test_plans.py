@@ -1,14 +1,15 @@
 """Plan shape of every library job: the work stays in the JVM and nothing
 pairs every row with every other."""
 
+import datetime as dt
 import inspect
 
 import pytest
 
+from epiframe import schemas
+from epiframe.operators import envelope
 from epiframe.plans import (dashboards, dimension, forecasting, ingest, maintenance, refresh,
                             regional, snapshots, timeseries)
-from epiframe.operators import envelope
-from epiframe.tables import read_table
 from tests.conftest import data_dir
 
 MODULES = [dashboards, dimension, forecasting, ingest, maintenance, refresh, regional,
@@ -34,6 +35,6 @@ def test_plan_shape(spark, module, name, job):
 
 
 def test_every_message_is_parsed_once(spark):
-    messages = read_table(spark, data_dir("sf0.001"), "feed_messages")
+    messages = spark.createDataFrame([(0, 1, dt.datetime(2021, 1, 2), "{}")], schemas.FEED_MESSAGES)
     plan = envelope.topic_records(messages)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
