@@ -7,9 +7,9 @@ kept per key instead:
 * ``newest_per_country``: one row per country (``max_by`` on collection time),
   so the state is bounded by the number of countries; each batch writes the
   complete, small result as a new version.
-* ``dedup_snapshots``: no state store at all. Each micro-batch is
-  deduplicated on its own and anti-joined with the keys already written for
-  the collection months it touches, so nothing grows in memory with the log.
+* ``dedup_snapshots``: no state store at all. Each micro-batch is grouped by
+  key together with the keys already written for the collection months it
+  touches, so nothing grows in memory with the log.
 * ``province_daily_totals``: one running sum per date, bounded by the number
   of days; each batch folds the dates it changed into a new version.
 
@@ -18,7 +18,7 @@ Readers open only the newest version folder, found by listing folder names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +26,8 @@ from epiframe import schemas
 from epiframe.tables import latest_version, versions
 
 SNAPSHOT_KEY = ["collected_at", "country_code"]
+#: Rows of one month and micro-batch that are compared and written together.
+SLICE_ROWS = 50_000
 COUNTS = ["confirmed_count", "suspected_count", "cured_count", "dead_count"]
 TOTALS = ["confirmed", "suspected", "cured", "dead"]
 
@@ -71,15 +73,30 @@ def read_newest_per_country(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------- snapshot dedup
 
-def first_arrivals(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """Keys of ``batch`` not yet stored, one row each. The batch is
-    deduplicated first (partially aggregated before its shuffle, so many
-    copies of one key cost one row per map task), then anti-joined with the
-    stored keys."""
-    new = batch.dropDuplicates(SNAPSHOT_KEY)
-    if stored is None:
-        return new
-    return new.join(stored.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti")
+def first_arrivals(batch: DataFrame, stored: DataFrame | None, spread: list[str],
+                   parts: int) -> DataFrame:
+    """Keys of ``batch`` not yet stored, one row each. Batch rows and stored
+    keys go through one shuffle by the ``spread`` columns, which follow from
+    the key, into ``parts`` partitions and one grouping by key: a group with a stored key is dropped, any
+    other leaves one row. The row's other columns travel as one struct, so
+    Spark groups by sorting and holds no table of wide rows in memory."""
+    keys = [*SNAPSHOT_KEY, *spread]
+    rest = [c for c in batch.columns if c not in keys]
+    rows = batch.select(*keys, F.struct(*rest).alias("_row"), F.lit(False).alias("_stored"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*keys, F.lit(True).alias("_stored")),
+                                allowMissingColumns=True)
+    return (rows.repartition(parts, *spread).groupBy(*keys)
+            .agg(F.first("_row", ignorenulls=True).alias("_row"), F.max("_stored").alias("_stored"))
+            .where("NOT _stored").select(*keys, "_row.*"))
+
+
+def month_slice(slices: dict[int, int]) -> Column:
+    """Number of a row's slice within its month, by its key; ``slices`` says how
+    many each month has."""
+    pairs = [F.lit(x) for pair in slices.items() for x in pair]
+    count = F.create_map(*pairs)[F.col("collected_month")] if pairs else F.lit(1)
+    return F.pmod(F.hash(*SNAPSHOT_KEY), count)
 
 
 def start_dedup_snapshots(stream: DataFrame, out: str, checkpoint: str,
@@ -105,16 +122,22 @@ def append_first_arrivals(batch: DataFrame, batch_id: int, out: str) -> None:
     spark = batch.sparkSession
     month = (F.year("collected_at") * 100 + F.month("collected_at")).cast("int")
     rows = batch.select(*schemas.SNAPSHOT_COLUMNS).withColumn("collected_month", month)
-    earlier = [n for n in versions(spark, out) if n < batch_id]
+    # One number for each month of the micro-batch: bounded by the span of its rows. A busy
+    # month is dealt over many tasks, while one of few late rows stays in one file.
+    slices = {r[0]: -(-r[1] // SLICE_ROWS) for r in rows.where("collected_month IS NOT NULL")
+              .groupBy("collected_month").count().collect()}
+    part = month_slice(slices)
     stored = None
-    if earlier:
-        # the distinct months of one micro-batch: bounded by the span of its rows
-        months = [r[0] for r in rows.select("collected_month").distinct().collect()]
+    if any(n < batch_id for n in versions(spark, out)):
         stored = (spark.read.parquet(out)
                   .filter((F.col("batch_id") < batch_id)
-                          & F.col("collected_month").isin(months)))
-    (first_arrivals(rows, stored).write.mode("overwrite").partitionBy("collected_month")
-     .parquet(f"{out}/batch_id={batch_id}"))
+                          & F.col("collected_month").isin(list(slices)))
+                  .withColumn("_slice", part))
+    new = first_arrivals(rows.withColumn("_slice", part), stored, ["collected_month", "_slice"],
+                         max(1, sum(slices.values())))
+    # most columns hold counters that hardly repeat, so dictionaries only cost time
+    (new.drop("_slice").write.mode("overwrite").option("parquet.enable.dictionary", "false")
+     .partitionBy("collected_month").parquet(f"{out}/batch_id={batch_id}"))
 
 
 def read_dedup_snapshots(spark: SparkSession, out: str) -> DataFrame:
