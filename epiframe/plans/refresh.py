@@ -41,17 +41,24 @@ def refresh_tables(records: DataFrame, stored: dict[str, DataFrame],
     out = {"country": apply_rule(candidate_rows(resolved_records(records, country, "country"),
                                                 "country"), "country", country)}
     country = out["country"] = materialize(out["country"])
+    # the reloaded dimension holds every code that the feed brings, so the other tables
+    # need not read the feed's country records again
+    no_info = records.limit(0)
     for table in RELOADED:
         by_name = READERS[table].resolve_names and named is not None
-        resolved = resolved_records(records, named if by_name else country, table)
+        resolved = resolved_records(records, named if by_name else country, table,
+                                    info_records=no_info)
         out[table] = apply_rule(candidate_rows(resolved, table), table)
     for table in KEPT:
         columns = [f.name for f in schemas.TABLES[table].fields]
         keys = list(READERS[table].keys)
-        new_rows = candidate_rows(resolved_records(records, country, table), table)
-        accepted = keyed.accepted_appends(stored[table].select(*columns),
-                                          new_rows.select(*columns, *SEQ), keys,
-                                          time_key="collected_at")
+        resolved = resolved_records(records, country, table, info_records=no_info)
+        # only keys stored at the feed's times can collide; the times are known before any
+        # record is read
+        times = records.where(F.col("table_name") == table).select("collected_at").distinct()
+        accepted = keyed.accepted_appends(
+            stored[table].select(*keys).join(times, "collected_at", "left_semi"),
+            candidate_rows(resolved, table).select(*columns, *SEQ), keys)
         out[table] = stored[table].select(*columns).unionByName(accepted.select(*columns))
     return out
 

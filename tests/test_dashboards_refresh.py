@@ -48,3 +48,10 @@ def test_full_refresh_reloads_and_keeps_history(spark, scale):
         new = tables[name].join(stored[name].select(*keys).distinct(), keys, "left_anti")
         assert new.count() == new.select(*keys).distinct().count()
     assert _rows(tables["country"]) == _rows(I.ingest_table(messages, stored["country"], "country"))
+
+
+def test_reload_reads_country_snapshot_records_once(spark):
+    stored = {name: read_table(spark, data_dir("sf0.001"), name) for name in schemas.STORED_TABLES}
+    tables = RF.full_refresh(read_table(spark, data_dir("sf0.001"), "feed_messages"), stored)
+    plan = tables["realtime_country_stats"]._jdf.queryExecution().optimizedPlan().toString()
+    assert len([step for step in plan.splitlines() if "todayCases" in step]) == 1
