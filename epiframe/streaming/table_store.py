Table store: drop copies and find winners in one shuffle

Symptom: stream_ingest shuffled every stored and new row twice in each micro-batch, first to drop records delivered again and then to find the winning write of each key.
Evidence: The plan of a micro-batch dealt whole rows out by record and then by key, and repeated the first step for the narrow rows that find each winner.
Fix: Copies share their key, so rows are dealt out by key once; copies are dropped there and the join with the winners uses the same partitions and order.
Effect: at 1 GB of input CPU 1268 -> 1210 s, shuffle 2.55 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 3913 -> 3110 s, shuffle 15.10 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 4.01 -> 4.01 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 705 -> 369 MB; with hot keys, at 1 GB of input CPU 1247 -> 1039 s, shuffle 2.52 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 109 MB.

@@ -109,7 +109,10 @@ def _with_codes(rows: DataFrame, codes: DataFrame, start: DataFrame) -> DataFram
 def _decide(rows: DataFrame) -> DataFrame:
     """Give each row its shelf: of all rows with one key the first or last write stays
     in its table. Later writes of a snapshot become duplicates; earlier ones of the
-    other tables have served and go."""
+    other tables have served and go.
+
+    A record delivered again equals its stored row and counts once. Both have the same
+    key, so the rows are shuffled and sorted once to drop copies and to find the winner."""
     table = F.col("table_name")
     first = [name for name, reader in READERS.items() if reader.rule == "first"]
     # rows of the given dimension have no write order and give way to every update
@@ -121,8 +124,12 @@ def _decide(rows: DataFrame) -> DataFrame:
                         order.alias("_order"))
     keys = ["table_name", "_moment", "_key"]
     best = keyed.groupBy(*keys).agg(F.min("_order").alias("_best"))
+    record = [*keys, *RECORD]
+    rest = F.struct(*[c for c in keyed.columns if c not in record])
+    once = (keyed.repartition(*keys).groupBy(*record).agg(F.first(rest).alias("_row"))
+            .select(*record, "_row.*"))
     wins = F.col("_order") == F.col("_best")
-    return (keyed.join(best, keys).where(wins | table.isin(first))
+    return (once.join(best, keys).where(wins | table.isin(first))
             .withColumn("outcome", F.when(~wins, "duplicate"))
             .withColumn("shelf", F.when(wins, table).otherwise(REJECTS))
             .drop("_moment", "_key", "_order", "_best"))
@@ -152,12 +159,10 @@ def apply_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     touched = [tuple(row) for row in new.select(
         "table_name", _part(F.col("table_name")).alias("part")).distinct().collect()]
     stored = _read_places(spark, store, current, touched, layout)
-    # a record delivered again equals its stored row
-    candidates = stored.unionByName(new).dropDuplicates([*RECORD, "table_name", "code"])
     refused = resolved.where("outcome IS NOT NULL").withColumn(
         "shelf", F.when(F.col("outcome") == "orphan", WAITING).otherwise(REJECTS))
     table_row = F.col("shelf").isin(schemas.STORED_TABLES)
-    _write_version(_decide(candidates).unionByName(refused).withColumn(
+    _write_version(_decide(stored.unionByName(new)).unionByName(refused).withColumn(
         "part", F.when(table_row, _part(F.col("table_name"))).otherwise("all")), store, batch_id)
 
     written = {(REJECTS, "all"), (WAITING, "all")} & _places(spark, store, batch_id)

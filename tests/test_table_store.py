@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from epiframe import schemas
+from epiframe.operators import envelope
+from epiframe.operators.records import read_all_records
 from epiframe.sources.feed import topic_stream
 from epiframe.streaming import table_store as S
 from epiframe.tables import read_table
@@ -56,3 +59,16 @@ def test_a_batch_rewrites_only_the_parts_it_touches(spark, run):
             ("daily_vaccine_global", "2021-02")}
     with pytest.raises(ValueError):
         S.apply_batch(batch, 1, run)
+
+
+def test_copies_and_later_writes_are_told_apart_in_one_shuffle(spark):
+    # made-up messages: the second one writes the same continent and time again
+    value = '{"type": "continent_stats", "timestamp": 1, "data": [{"continent": "Asia", "cases": %d}]}'
+    messages = spark.createDataFrame([(0, i, None, value % i) for i in range(2)], schemas.FEED_MESSAGES)
+    rows = read_all_records(envelope.topic_records(messages)).withColumn("code", F.col("key_text"))
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    decided = S._decide(rows.unionByName(rows))
+    assert _rows(decided.select("offset", "shelf", "outcome", "cases")) == [
+        (0, "continent_stats", None, 0), (1, "rejects", "duplicate", 1)]
+    # whole rows once, keys and write order once
+    assert decided._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
