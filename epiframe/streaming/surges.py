@@ -28,15 +28,17 @@ def surge_alerts(snapshots: DataFrame) -> DataFrame:
     """One row per alert: the longest unbroken run of a country's snapshots that each
     show a surge. Repeated snapshots count once; those without cases are ignored.
 
-    Each country's snapshots are sorted once and all steps read them in that order; a
-    country has no more of them than there are collection times."""
+    Each country's snapshots are shuffled and sorted once and all steps read them in that
+    order, in which copies are neighbours; a country has no more of them than there are
+    collection times."""
     by_time = Window.partitionBy("country_code").orderBy("at")
     week_older = by_time.rangeBetween(Window.unboundedPreceding, -WEEK)
     earlier = by_time.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (snapshots.where("cases IS NOT NULL").select("country_code", "collected_at", "cases")
-            .dropDuplicates(["country_code", "collected_at"])
-            .withColumn("at", F.unix_micros("collected_at"))
-            .withColumn("before", F.last(F.struct("at", "cases")).over(week_older))
+    rows = (snapshots.where("cases IS NOT NULL")
+            .select("country_code", F.unix_micros("collected_at").alias("at"), "cases")
+            .withColumns({"before": F.last(F.struct("at", "cases")).over(week_older),
+                          "is_copy": F.lag("at").over(by_time) == F.col("at")})
+            .where("is_copy IS NOT TRUE").drop("is_copy")
             .withColumn("long_before", F.last("before").over(week_older)))
 
     def per_day(later: str, earlier: str) -> F.Column:
@@ -50,7 +52,8 @@ def surge_alerts(snapshots: DataFrame) -> DataFrame:
             .withColumn("calm", F.last(F.when(F.col("growth").isNull(), F.col("at")),
                                        ignorenulls=True).over(earlier))
             .where("growth IS NOT NULL").groupBy("country_code", "calm")
-            .agg(F.min("collected_at").alias("started_at"), F.max("collected_at").alias("last_at"),
+            .agg(F.timestamp_micros(F.min("at")).alias("started_at"),
+                 F.timestamp_micros(F.max("at")).alias("last_at"),
                  F.count(F.lit(1)).alias("n_rows"), F.max("growth").alias("peak_growth"))
             .drop("calm"))
 

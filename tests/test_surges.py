@@ -1,5 +1,7 @@
 """Surge alerts over the stored snapshots and while they stream in."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from epiframe import schemas
@@ -20,3 +22,17 @@ def test_alerts_equal_their_sql_after_a_restart(spark, duck_cache, tmp_path):
     alerts = surges.read_surge_alerts(spark, f"{tmp_path}/out")
     assert alerts.count() > 0
     assert_same(alerts, duck_cache("sf0.01"), surges.SURGE_ALERTS_SQL)
+
+
+def test_copies_count_once_and_countries_are_shuffled_once(spark):
+    # made-up cases: slow growth, then a surge of two snapshots
+    cases = {1: 1000, 8: 1100, 15: 1200, 22: 5000, 23: 6000}
+    rows = [(code, dt.datetime(2021, 1, day), n) for code in ("AA", None) for day, n in cases.items()]
+    rows += [("AA", dt.datetime(2021, 1, 24), None)]
+    log = spark.createDataFrame(rows * 2, "country_code string, collected_at timestamp, cases bigint")
+    alerts = surges.surge_alerts(log)
+    assert alerts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {tuple(a)[:4] for a in alerts.collect()} == {
+        (code, dt.datetime(2021, 1, 22), dt.datetime(2021, 1, 23), 2) for code in ("AA", None)}
+    assert alerts.count() == 2
+    assert alerts.dtypes == spark.createDataFrame([], surges.ALERTS).dtypes
